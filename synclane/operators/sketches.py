@@ -7,12 +7,17 @@ divided by ``k + 1``, so the added-up estimate is low by at most ``N / (k + 1)``
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Python workers need not have this package installed: its functions travel by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "item string, estimate long, rows long"
 
 

@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "synclane", shuffle_parti
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.codegen.maxFields", "400")
                .config("spark.driver.memory", "16g"))
     for k, v in (extra or {}).items():
