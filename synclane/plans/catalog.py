@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from synclane.contract import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, Contract
 from synclane.operators.records import decode_records
+from synclane.session import tune_for_wide_plans
 from synclane.sources.tables import scan_table
 from synclane.sources.topic import LogSource
 
@@ -26,6 +27,7 @@ class ItemTables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base = base_dir.rstrip("/")
+        tune_for_wide_plans(spark)
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"

@@ -16,7 +16,7 @@ from synclane.contract import POSITION, Contract
 from synclane.functions.values import differing_columns
 from synclane.operators.clean import apply_defaults, conform_to_sink, with_sink_fault
 from synclane.operators.merge import latest_per_key, upsert
-from synclane.operators.records import accepted_only, decode_records
+from synclane.operators.records import accepted_only, decode_records, fence
 from synclane.plans.catalog import ItemTables
 from synclane.session import new_scratch
 
@@ -29,7 +29,7 @@ def change_candidates(decoded: DataFrame, contract: Contract,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Records the sync may apply: decoded, defaulted and within the target's column limits."""
     filled = apply_defaults(accepted_only(decoded), contract, as_of)
-    return conform_to_sink(filled, contract)
+    return fence(conform_to_sink(filled, contract))
 
 
 def latest_changes(envelope: DataFrame, contract: Contract,

@@ -20,12 +20,23 @@ def build_session(master: str = "local[*]", app: str = "synclane", shuffle_parti
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.codegen.maxFields", "400")
+               .config("spark.sql.constraintPropagation.enabled", "false")
                .config("spark.driver.memory", "16g"))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
+def tune_for_wide_plans(spark: SparkSession) -> None:
+    """Settings the wide item plans need on any session.
+
+    Constraint inference grows much faster than the column count: over the 88-column item
+    projections around window and join operators it can stall planning for minutes, so it is
+    turned off.  Filters are still pushed down explicitly by the plans.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     conf = spark.sparkContext.getConf()
     value = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
