@@ -49,8 +49,14 @@ class ItemTables:
         return scan_table(self.spark, self.path("item_seed_batch"), self.contract)
 
     def messages(self) -> DataFrame:
-        return (self.spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path("item_messages"))
-                .select(*ENVELOPE_COLUMNS))
+        """The log.  Decoding costs far more per row than reading, so a log that the scan splits
+        into fewer tasks than the cluster runs at once is first spread over that many tasks; a
+        large log already has many splits and is read as it is."""
+        log = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path("item_messages")).select(*ENVELOPE_COLUMNS)
+        slots = self.spark.sparkContext.defaultParallelism
+        if log.rdd.getNumPartitions() < slots:
+            log = log.repartition(slots)
+        return log
 
     @property
     def log_source(self) -> LogSource:
