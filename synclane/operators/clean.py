@@ -81,6 +81,8 @@ def apply_defaults(df: DataFrame, contract: Contract, as_of: dt.datetime | str |
             continue
         c = _q(f.name)
         if f.default_kind == CONSTANT:
+            if f.default_value is None:
+                continue
             target = WIDE_DECIMAL if (f.is_decimal and _is_wide(df, f)) else f.spark_type
             exprs[f.name] = f"coalesce({c}, CAST({_lit(f.default_value)} AS {target}))"
         elif f.default_kind == GENERATED_ID:

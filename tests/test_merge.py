@@ -73,3 +73,16 @@ def test_upsert_and_replace_where(spark):
     clash = spark.createDataFrame([("DEMO-3", 5), ("DEMO-3", 6)], "item_id string, v int")
     with pytest.raises(ValueError):
         replace_where(target, clash, "item_id LIKE 'DEMO-%'")
+
+
+def test_constant_default_without_value_leaves_null(spark):
+    from dataclasses import replace
+
+    from synclane.contract import Contract
+    from synclane.operators.clean import apply_defaults
+    fields = tuple(replace(f, default_value=None) if f.name == "status" else f for f in ITEM_CONTRACT.fields)
+    contract = Contract(fields, ITEM_CONTRACT.key)
+    row = spark.createDataFrame([], ITEM_CONTRACT.schema()).unionByName(
+        spark.createDataFrame([("A",)], "item_id string"), allowMissingColumns=True)
+    got = apply_defaults(row, contract, "2026-11-01 00:00:00").first()
+    assert got["status"] is None and got["vat_cde"] == "S"
