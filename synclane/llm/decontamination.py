@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclane.llm.tables import read_table, written
+from synclane.llm.tables import free_name, read_table, written
 
 # ASCII letters in lower case, digits and everything beyond ASCII make words; the rest separates them.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
@@ -231,6 +231,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
                     F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without an exact match of the items' phrases."""
+    row = free_name(docs, "row_no")
+    kept = written(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    hit = contamination(kept, items, window, None, row, text).where("n_hit > 0").select(F.col("doc_id").alias(row))
+    return kept.join(hit, row, "left_anti").select(*docs.columns)
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which words of every document repeat ten consecutive words of a benchmark item, and of which items."""
     found = contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
