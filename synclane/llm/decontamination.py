@@ -13,18 +13,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from synclane.llm.tables import free_name, read_table, written
 
 # ASCII letters in lower case, digits and everything beyond ASCII make words; the rest separates them.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                    for c in range(256))
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 500_000
 QUERY_BLOCK_WORDS = 1_000_000
 _MATCHES = "segment long, doc int, item_id {item}, kind string, start int, length int"
 
@@ -75,6 +75,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 if size >= segment_words:
                     yield _segment(number, ids, lengths, words, kind)
                     number, ids, lengths, words, size = number + 1, [], [], [], 0
+                    pa.default_memory_pool().release_unused()
         if ids:
             yield _segment(number, ids, lengths, words, kind)
 
@@ -96,16 +97,14 @@ class Phrases:
             for i in range(max(1, len(codes) - window + 1)):
                 self.phrases.append((item_id, codes[i:i + window]))
 
-    def search(self, row: pd.Series, slop: int | None) -> Iterator[tuple]:
+    def search(self, n_words: np.ndarray, terms: pa.Array, counts: np.ndarray, everywhere: np.ndarray,
+               slop: int | None) -> Iterator[tuple]:
         """(document number, item, kind, first word, number of words) of each match in a segment."""
-        place = pc.index_in(pa.array(self.terms, pa.binary()), value_set=pa.array(row["terms"], pa.binary()))
-        place = place.fill_null(-1).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(row["counts"])
-        doc_ends = np.cumsum(row["n_words"])
-        everywhere = np.asarray(row["positions"])
+        place = pc.index_in(pa.array(self.terms, pa.binary()), value_set=terms).fill_null(-1).to_numpy(zero_copy_only=False)
+        ends, doc_ends = np.cumsum(counts), np.cumsum(n_words)
 
         def positions(term: int) -> np.ndarray:
-            return everywhere[ends[place[term]] - row["counts"][place[term]]:ends[place[term]]]
+            return everywhere[ends[place[term]] - counts[place[term]]:ends[place[term]]]
 
         def inside(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
             """Starts of stretches that lie in one document, and the documents."""
@@ -116,7 +115,7 @@ class Phrases:
         for item_id, codes in self.phrases:
             if (place[codes] < 0).any():
                 continue
-            rarest_first = np.argsort(row["counts"][place[codes]], kind="stable")
+            rarest_first = np.argsort(counts[place[codes]], kind="stable")
             first = rarest_first[0]
             anchors = positions(codes[first])
             starts = anchors - first
@@ -126,7 +125,7 @@ class Phrases:
                 starts = starts[_held(positions(codes[k]), starts + k)]
             starts, found = inside(starts, len(codes))
             for doc, start in zip(found.tolist(), starts.tolist()):
-                yield doc, item_id, "phrase", start - int(doc_ends[doc] - row["n_words"][doc]), len(codes)
+                yield doc, item_id, "phrase", start - int(doc_ends[doc] - n_words[doc]), len(codes)
             if slop is not None:
                 rest = anchors[~_held(starts + first, anchors)]
                 lists = [positions(c) for c in dict.fromkeys(codes[rarest_first].tolist())]
@@ -134,7 +133,7 @@ class Phrases:
                 for start, size in zip(near, length):
                     kept, doc = inside(np.array([start]), size)
                     if len(kept):
-                        yield int(doc[0]), item_id, "proximity", start - int(doc_ends[doc[0]] - row["n_words"][doc[0]]), size
+                        yield int(doc[0]), item_id, "proximity", start - int(doc_ends[doc[0]] - n_words[doc[0]]), size
 
 
 def _held(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -193,18 +192,21 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, slop: int | Non
     ``slop=None`` looks for exact phrases only.  Items without words match nothing.
     """
     schema = _MATCHES.format(item=items.schema[item_id].dataType.simpleString())
-    names = [part.split()[0] for part in schema.split(", ")]
     found = index.sparkSession.createDataFrame([], schema)
+    names, types = found.columns, to_arrow_schema(found.schema).types
     for block in _blocks(items, item_id, text, block_words):
         phrases = index.sparkSession.sparkContext.broadcast(Phrases(block, window))
 
-        def look_up(rows: Iterator[pd.DataFrame], phrases=phrases) -> Iterator[pd.DataFrame]:
-            for frame in rows:
-                for _, row in frame.iterrows():
-                    yield pd.DataFrame([(row["segment"], *m) for m in phrases.value.search(row, slop)], columns=names)
+        def look_up(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for segment, n_words, terms, counts, positions in zip(*batch.columns):
+                    matches = phrases.value.search(n_words.values.to_numpy(), terms.values, counts.values.to_numpy(),
+                                                   positions.values.to_numpy(), slop)
+                    if rows := [(segment.as_py(), *m) for m in matches]:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         found = found.unionByName(
-            index.select("segment", "n_words", "terms", "counts", "positions").mapInPandas(look_up, schema))
+            index.select("segment", "n_words", "terms", "counts", "positions").mapInArrow(look_up, schema))
     return found
 
 

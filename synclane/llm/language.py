@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -164,11 +163,11 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text"):
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def languages(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            names, scores = shared.value.predict(pa.Array.from_pandas(part, type=pa.string()))
-            yield pd.DataFrame({"lang": names, "score": scores})
+            names, scores = shared.value.predict(part)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
     return languages(F.col(text).cast("string"))
 
 

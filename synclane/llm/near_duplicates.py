@@ -12,7 +12,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -52,9 +52,9 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 def fingerprint(text, shingle_words: int):
     """A column with the SimHash of ``text``; a NULL text has the fingerprint of an empty one."""
-    @F.pandas_udf("long")
-    def simhashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhashes(texts: pa.Array) -> pa.Array:
+        return pa.array((simhash(t.as_py(), shingle_words) for t in texts), pa.int64(), size=len(texts))
     return simhashes(F.col(text).cast("binary"))
 
 

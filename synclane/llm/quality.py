@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,9 +108,9 @@ def fit(rows: np.ndarray, good: np.ndarray, decay: float = 1.0) -> Trees:
 
 
 def _statistics(text: str):
-    @F.pandas_udf("array<double>")
-    def of_each(texts: pd.Series) -> pd.Series:
-        return pd.Series([statistics(t) for t in texts])
+    @F.arrow_udf("array<double>")
+    def of_each(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
     return of_each(F.col(text).cast("binary"))
 
 
@@ -125,11 +125,11 @@ def score(docs: DataFrame, trees: Trees, text: str = "text"):
     """A column with the quality of ``text``, from 0 to 1; NULL counts as an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("double")
-    def qualities(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def qualities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            rows = np.array([statistics(t) for t in part]).reshape(len(part), len(STATISTICS))
-            yield pd.Series(shared.value.score(rows))
+            rows = np.array([statistics(t.as_py()) for t in part]).reshape(len(part), len(STATISTICS))
+            yield pa.array(shared.value.score(rows))
     return qualities(F.col(text).cast("binary"))
 
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -117,10 +116,10 @@ def score(docs: DataFrame, model: Model, text: str = "text"):
     """A column with the toxicity of ``text``, from 0 to 1."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicities(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            yield pd.Series(shared.value.score(pa.Array.from_pandas(part, type=pa.string())))
+            yield pa.array(shared.value.score(part))
     return toxicities(F.col(text).cast("string"))
 
 
