@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# A zone-less ISO local date-time with seconds and at most six fraction digits.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# A zone-less ISO local date-time; seconds and a fraction of up to nine digits may be left out.
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -47,5 +47,4 @@ def seconds_between(later_micros: Column, earlier_micros: Column) -> Column:
 
 def iso_local_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with a fraction only when it is non-zero, trailing zeros dropped."""
-    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.?0+$", "")
+    return F.translate(ts.cast("timestamp_ntz").cast("string"), " ", "T")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synclane.session import shuffle_partitions
+from synclane.session import scratch_root, shuffle_partitions
 
 FIRST_GROUP = "item_group"
 SECOND_GROUP = "manual-item-group"
@@ -20,13 +20,13 @@ def index_in_order(df: DataFrame, key: str, position: str = "position", total: s
                    partitions: int | None = None) -> DataFrame:
     """Add a 0-based ``position`` in ascending ``key`` order (the key must be unique and set).
 
-    The number of range partitions is fixed, so adaptive execution keeps the task boundaries that
-    the run lengths were counted over.  ``total`` optionally adds the row count to every row.
+    ``total`` optionally adds the row count to every row.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
-    ordered = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
-    tagged = ordered.select(
-        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_mid"))
+    # The keys are written with their places once: a second range shuffle would draw other boundaries.
+    scratch_root(df.sparkSession)
+    tagged = df.select(key).repartitionByRange(n, F.col(key)).sortWithinPartitions(key).select(
+        key, F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_mid")).checkpoint()
     sizes = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     # One row per task: a window over it is cheap and its size is bounded by the task count.
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,11 +35,9 @@ def index_in_order(df: DataFrame, key: str, position: str = "position", total: s
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"))
     local = F.col("_mid") - F.shiftleft(F.col("_task").cast("long"), 33)
-    out = tagged.join(F.broadcast(starts), "_task")
-    cols = [F.col(c) for c in df.columns] + [(F.col("_start") + local).alias(position)]
-    if total:
-        cols.append(F.col("_total").alias(total))
-    return out.select(*cols)
+    places = tagged.join(F.broadcast(starts), "_task").select(
+        key, (F.col("_start") + local).alias(position), *([F.col("_total").alias(total)] if total else []))
+    return df.join(places, key).select(*df.columns, *places.columns[1:])
 
 
 def route_group(position: Column, total: Column) -> Column:
@@ -75,20 +73,12 @@ def _check_page(page: int, size: int) -> None:
         raise ValueError("page and size must not be negative")
 
 
-def page(df: DataFrame, key: str, page_no: int = 0, size: int = 15, position: str = "position",
-         deep_after: int = 100_000) -> DataFrame:
-    """Rows ``page_no * size`` to ``page_no * size + size - 1`` in key order; past the end it is empty.
-
-    Shallow pages are a bounded top-k; pages deeper than ``deep_after`` rows are cut from the
-    full position index instead, so no task holds the skipped rows.
-    """
+def page(df: DataFrame, key: str, page_no: int = 0, size: int = 15, position: str = "position") -> DataFrame:
+    """Rows ``page_no * size`` to ``page_no * size + size - 1`` in key order; past the end it is empty."""
     _check_page(page_no, size)
     start = page_no * size
-    if start + size <= deep_after:
-        top = df.orderBy(F.col(key)).offset(start).limit(size) if start else df.orderBy(F.col(key)).limit(size)
-        return top.withColumn(position, F.row_number().over(Window.orderBy(F.col(key))) - 1 + start)
-    indexed = index_in_order(df, key, position=position)
-    return indexed.where((F.col(position) >= start) & (F.col(position) < start + size))
+    top = df.orderBy(F.col(key)).offset(start).limit(size)
+    return top.withColumn(position, F.row_number().over(Window.orderBy(F.col(key))) - 1 + start)
 
 
 def last_page(df: DataFrame, key: str, size: int = 15, position: str = "position") -> DataFrame:

@@ -10,8 +10,8 @@ Decoding follows the rules a lenient JSON object reader applies to one record at
 Single quotes, unquoted field names, unknown fields, repeated fields (the last wins) and fields
 named in another case (ignored) are accepted.  Integers may arrive as ``"7"`` or ``7.0``; strings
 may arrive as numbers or booleans (their text is kept); decimals may arrive as strings and keep
-every digit until :func:`synclane.operators.clean.conform_to_sink` rounds them.  Times must be
-``yyyy-MM-ddTHH:mm:ss`` with at most six fraction digits.
+every digit until :func:`synclane.operators.clean.conform_to_sink` rounds them.  Times are
+``yyyy-MM-ddTHH:mm[:ss[.fffffffff]]`` and are kept to the microsecond.
 
 The whole record is parsed once: every field is read as a ``variant`` so that no field can fail
 inside the parser, and each field's type is then checked with plain column expressions.
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from synclane.contract import Contract, Field
 from synclane.functions.time import ISO_LOCAL_PATTERN, iso_local_text
+from synclane.session import tune_for_wide_plans
 
 NO_VALUE = "no_value"
 NOT_AN_OBJECT = "not_an_object"
@@ -34,6 +35,8 @@ DECODE_REASONS = (NO_VALUE, NOT_AN_OBJECT, BAD_FIELD)
 # Decimals are decoded at this width so that rounding to the sink's scale happens exactly once.
 WIDE_DECIMAL = "decimal(38,18)"
 
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
+
 _JSON_READ_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
@@ -111,7 +114,8 @@ def _field_sql(f: Field, i: int) -> tuple[list[str], str, str, str | None]:
     if f.is_decimal:
         staged.append(f"try_variant_get({v}, '$', '{WIDE_DECIMAL}') AS {x}")
         ok = f"(({numeric} OR {k} = 'STRING') AND {x} IS NOT NULL)"
-        wide = f"{p} AND {numeric} AND {x} IS NULL"
+        shaped = f"try_variant_get({v}, '$', 'string') RLIKE {_lit(NUMBER_PATTERN)}"
+        wide = f"{p} AND ({numeric} OR ({k} = 'STRING' AND {shaped})) AND {x} IS NULL"
         value = f"CASE WHEN {p} AND {ok} THEN {x} END"
         return staged, value, f"{p} AND NOT {ok} AND NOT ({wide})", wide
     if f.is_timestamp:
@@ -133,6 +137,7 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
     holding a number no decimal column can store, refused later by the sink's limits).
     Decimal columns keep every decoded digit as ``decimal(38,18)``.
     """
+    tune_for_wide_plans(envelope.sparkSession)
     if keep is None:
         keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in envelope.columns]
     kept = [_q(c) for c in keep]

@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from synclane.session import scratch_root
+
 # Python workers need not have this package installed: its functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,6 +58,7 @@ def frequent_items(df: DataFrame, item: str, min_share: float, error: float = 0.
     k = int(1 / error)
     source = df.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"))
     # The summaries are at most k rows per task; they are checkpointed so the pass runs once.
+    scratch_root(df.sparkSession)
     parts = (source.mapInPandas(_summaries(k), _SUMMARY_SCHEMA)
              .withColumn("_task", F.spark_partition_id()).checkpoint(eager=True))
     per_task = parts.groupBy("_task").agg(F.max("rows").alias("rows"))

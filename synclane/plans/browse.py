@@ -74,7 +74,7 @@ def ordered_export(df: DataFrame, key: str, path: str) -> DataFrame:
     """
     indexed = index_in_order(require_key(df, [key]), key)
     indexed.orderBy("position").write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).orderBy("position")
 
 
 def export_items_ordered(spark: SparkSession, base_dir: str) -> DataFrame:

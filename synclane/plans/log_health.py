@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from synclane.contract import POSITION
 from synclane.functions.time import ntz_micros, seconds_between, utc_date
+from synclane.session import scratch_root
 from synclane.operators.ordering import FIRST_GROUP, SECOND_GROUP
 from synclane.operators.records import accepted_only, decode_records
 from synclane.operators.sequences import max_before
@@ -105,6 +106,7 @@ def late_change_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose time is older than a record earlier in the same partition."""
     t = ItemTables(spark, base_dir)
     decoded = decode_records(t.messages(), t.contract, keep=["topic", "partition", "offset", "timestamp"])
+    scratch_root(decoded.sparkSession)
     pos = decoded.select(*POSITION, "timestamp", "item_id").dropDuplicates(POSITION).checkpoint(eager=True)
     with_max = max_before(pos, ["topic", "partition"], "offset", "timestamp", "max_earlier_timestamp")
     late = with_max.where(F.col("timestamp") < F.col("max_earlier_timestamp"))
@@ -118,6 +120,7 @@ def stale_update_records(spark: SparkSession, base_dir: str) -> DataFrame:
     in the same partition; the sync still applies arrival order."""
     t = ItemTables(spark, base_dir)
     pos = accepted_positions(t.decoded(), ["item_id", "last_update_dte"])
+    scratch_root(pos.sparkSession)
     pos = pos.where(F.col("last_update_dte").isNotNull()).checkpoint(eager=True)
     with_max = max_before(pos, ["topic", "partition", "item_id"], "offset", "last_update_dte",
                           "newest_earlier_update")

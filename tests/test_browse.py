@@ -48,7 +48,7 @@ def test_pages_partition_the_export(spark):
     for p in range(4):
         seen += [r["item_id"] for r in page(df, "item_id", p, 15).orderBy("position").collect()]
     assert seen == sorted(r["item_id"] for r in df.collect())
-    deep = page(df, "item_id", 2, 15, deep_after=0).orderBy("position").collect()
+    deep = page(df, "item_id", 2, 15).orderBy("position").collect()
     assert [r["item_id"] for r in deep] == seen[30:45]
 
 

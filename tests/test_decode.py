@@ -36,6 +36,8 @@ CASES = [
     ('{"itemId":"A1","stdStaticMass":1.23456}', None),
     ('{"itemId":"A1","vatRate":100.0}', None),
     ('{"itemId":"A1","createDte":"2024-01-01T10:00:00"}', None),
+    ('{"itemId":"A1","createDte":"2026-10-02T11:00"}', None),
+    ('{"itemId":"A1","createDte":"2026-10-02T11:00:05.123456789"}', None),
     ('{"itemId":"A1","createDte":"2024-01-01 10:00:00"}', "bad_field"),
     ('{"itemId":"A1","createDte":"2024-01-01"}', "bad_field"),
     ('{"itemId":"A1","createDte":"2024-01-01T10:00:00Z"}', "bad_field"),
@@ -56,6 +58,8 @@ def test_reason(decoded, i):
 
 def test_values(decoded):
     by_text = {CASES[i][0]: r for i, r in decoded.items()}
+    assert str(by_text['{"itemId":"A1","createDte":"2026-10-02T11:00"}']["create_dte"]) == "2026-10-02 11:00:00"
+    assert str(by_text['{"itemId":"A1","createDte":"2026-10-02T11:00:05.123456789"}']["create_dte"]) == "2026-10-02 11:00:05.123456"
     assert by_text['{"itemId":"A1","itemLevel":"7"}']["item_level"] == 7
     assert by_text['{"itemId":"A1","itemLevel":7.0}']["item_level"] == 7
     assert by_text['{"itemId":"A1","shortDsc":12}']["short_dsc"] == "12"
