@@ -8,6 +8,7 @@ cut before a single space.  A text with white space before a space is encoded wh
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,17 +31,19 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _look_up(self, words: list[str]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        fresh = dict(zip(new, self._ids(new)))
-        found = [fresh[w] if w in fresh else self.known[w] for w in words]
-        for word in new[:max(0, _REMEMBERED_WORDS - len(self.known))]:
-            self.known[word] = fresh[word]
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space in front."""
+        found = [*map(self.known.get, words)]
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self._ids([f" {words[k]}" for k in new])):
+            found[k] = ids
+        self.known.update((words[k], found[k]) for k in new[:max(0, _REMEMBERED_WORDS - len(self.known))])
         return found
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,13 +61,13 @@ class WordEncoder:
         first = pc.take(words.dictionary, pa.array(codes[lead])).dictionary_encode()
         codes = codes.copy()
         codes[lead] = first.indices.to_numpy() + len(words.dictionary)
-        ids = self._look_up([f" {w}" for w in words.dictionary.to_pylist()] + first.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        begins, flat = np.cumsum(sizes) - sizes, np.concatenate(ids)
+        ids = self._words(words.dictionary.to_pylist()) + self._ids(first.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32)
         long_texts = iter(self._ids(pc.filter(texts, pa.array(whole)).to_pylist()))
         for k, (a, b) in enumerate(zip(lead, bounds[1:] - bounds[0])):
             if whole[k]:
-                yield next(long_texts)
+                yield np.frombuffer(next(long_texts), np.uint32)
                 continue
             used = codes[a:b]
             length = sizes[used]

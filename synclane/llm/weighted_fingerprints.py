@@ -99,13 +99,18 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = with_next(read_table(spark, base_dir, "documents"))
     size, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
+    # What else is known about a document is a third version of it, with an empty text, so texts are shuffled once.
+    facts = F.struct("doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "next_stretch", "next_place")
+    version = lambda text, facts: F.struct(text.alias("text"), facts.alias("facts"))
     keys = ["stretch", "place"]
-    both = docs.select(*keys, F.posexplode(F.array("text", edited)).alias("edited", "text"))
-    prints = written(fingerprints(both, [*keys, "edited"]), "fingerprints")
-    own = prints.where("edited = 0").drop("edited")
-    copy = prints.where("edited = 1").select(*keys, F.col("fingerprint").alias("edited_fingerprint"))
+    versions = docs.select(*keys, facts.alias("facts"), edited.alias("edited"), "text").select(*keys, F.posexplode(F.array(
+        version(F.col("text"), F.when(F.lit(False), F.col("facts"))), version(F.col("edited"), F.when(F.lit(False), F.col("facts"))),
+        version(F.lit(""), F.col("facts")))).alias("version", "v")).select(*keys, "version", "v.*")
+    prints = written(fingerprints(versions, [*keys, "version", "facts"]), "fingerprints")
+    own = prints.where("version = 0").select(*keys, "fingerprint")
+    copy = prints.where("version = 1").select(*keys, F.col("fingerprint").alias("edited_fingerprint"))
+    named = prints.where("version = 2").select(*keys, "facts.*")
     after = own.select(*(F.col(k).alias(f"next_{k}") for k in keys), F.col("fingerprint").alias("next_fingerprint"))
-    named = docs.select(*keys, "next_stretch", "next_place", "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"))
     digits = lambda c: F.array_join(F.transform(c, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
     return named.join(own, keys).join(copy, keys).join(after, ["next_stretch", "next_place"]).select(
         "doc_id", "n_chars", "edited_sha256", digits("fingerprint").alias("fingerprint"),
