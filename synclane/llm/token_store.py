@@ -60,8 +60,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id:
     """
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sample = (source.where(F.char_length("text") <= DICTIONARY_CHARS).orderBy(F.xxhash64("doc_id", "text"))
-              .limit(DICTIONARY_SAMPLE).select("text"))
+    short = source.where(F.char_length("text") <= DICTIONARY_CHARS).select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    chosen = short.select("key").distinct().orderBy("key").limit(DICTIONARY_SAMPLE)
+    sample = short.join(F.broadcast(chosen), "key").groupBy("key").agg(F.first("text").alias("text")).orderBy("key").select("text")
     dictionary = _train_dictionary([row[0] for row in sample.collect()], tokenizer)
     key = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(key, bytearray(dictionary))], "dictionary_id string, dictionary binary").write.parquet(f"{path}/dictionary")
