@@ -151,7 +151,7 @@ def train(docs: DataFrame, pieces: dict[str, int], doc_id: str = "doc_id", text:
     first = Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id)
     chosen = known.select(doc_id, lang).withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
     words = F.split(F.lower(text), r"[^\p{L}\p{M}]+")
-    rows = (docs.select(doc_id, text).join(chosen.select(doc_id, lang).distinct(), doc_id)
+    rows = (docs.select(doc_id, text).join(F.broadcast(chosen.select(doc_id, lang).distinct()), doc_id)
             .select(F.col(lang).alias("lang"), F.explode(words).alias("word")).groupBy("lang", "word").count().toPandas())
     counts = {language: dict(zip(of["word"], of["count"])) for language, of in rows.groupby("lang")}
     return fit(counts, pieces) if counts else None
