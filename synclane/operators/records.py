@@ -37,6 +37,13 @@ WIDE_DECIMAL = "decimal(38,18)"
 
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
 
+# A record is read as the first of two array elements.  Without the second one the text closed the array itself.
+_END = "_end"
+
+# Everything up to the next bare number (strings and names are passed over whole), and the number.
+_NEXT_NUMBER = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$]\w*+|[^"'\w-]++)*+)"""
+                r"(-?\d[\d.eE+-]*+)")
+
 _JSON_READ_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
@@ -73,7 +80,24 @@ def encode_records(df: DataFrame, contract: Contract, keep_nulls: bool,
 
 def _variant_record_schema(contract: Contract) -> T.ArrayType:
     return T.ArrayType(T.StructType(
-        [T.StructField(f.wire_name, T.VariantType(), True) for f in contract.fields]))
+        [T.StructField(f.wire_name, T.VariantType(), True) for f in contract.fields]
+        + [T.StructField(_END, T.BooleanType(), True)]))
+
+
+def _number_texts_sql(contract: Contract) -> str:
+    """SQL for the record's string fields as written, where one of them is a number with a fraction or exponent.
+
+    Reading such a number loses its text (``12.50`` becomes 12.5), so the record is read again with numbers in quotes.
+    """
+    strings = [(i, f) for i, f in enumerate(contract.fields) if f.is_string]
+    if not strings:
+        return "NULL"
+    kinds = ", ".join(f"_k{i}" for i, _ in strings)
+    schema = ", ".join(f"{_q(f.wire_name)} string" for _, f in strings)
+    options = ", ".join(f"'{k}', '{v}'" for k, v in _JSON_READ_OPTIONS.items())
+    quoted = f"regexp_replace(_text, {_lit(_NEXT_NUMBER)}, '$1\"$2\"')"
+    return (f"CASE WHEN exists(array({kinds}), k -> k = 'DOUBLE' OR startswith(k, 'DECIMAL')) "
+            f"THEN from_json({quoted}, {_lit(schema)}, map({options})) END")
 
 
 def _q(name: str) -> str:
@@ -99,7 +123,8 @@ def _field_sql(f: Field, i: int) -> tuple[list[str], str, str, str | None]:
     nested = f"(startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY'))"
     if f.is_string:
         staged.append(f"try_variant_get({v}, '$', 'string') AS {x}")
-        value = f"CASE WHEN {p} AND NOT {nested} THEN {x} END"
+        text = f"CASE WHEN {k} = 'DOUBLE' OR startswith({k}, 'DECIMAL') THEN _texts.{_q(f.wire_name)} ELSE {x} END"
+        value = f"CASE WHEN {p} AND NOT {nested} THEN {text} END"
         fault = f"{p} AND ({nested} OR {x} IS NULL)"
         if f.exact_length:
             fault = f"({fault}) OR ({p} AND NOT {nested} AND char_length({x}) <> 1)"
@@ -142,7 +167,7 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
         keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in envelope.columns]
     kept = [_q(c) for c in keep]
     text = F.col("value").cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _variant_record_schema(contract),
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _variant_record_schema(contract),
                          _JSON_READ_OPTIONS)
     # Parsing inside a generator keeps a single parse even when later filters are pushed down.
     staged = envelope.select(
@@ -158,13 +183,13 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
         if wide:
             wides.append(f"CASE WHEN {wide} THEN '{f.name}' END")
     probed = staged.selectExpr(*kept, "_text", "_records", "_r", *helpers)
+    probed = probed.selectExpr("*", f"{_number_texts_sql(contract)} AS _texts")
     typed = probed.selectExpr(
         *kept, *values,
         f"array_compact(array({', '.join(faults)})) AS _bad",
         f"array_compact(array({', '.join(wides) or 'CAST(NULL AS string)'})) AS _wide",
-        "(_text IS NULL OR size(_records) = 0) AS _empty",
-        "(_records IS NULL OR size(_records) <> 1 OR _r IS NULL OR NOT _text RLIKE "
-        f"{_lit(r'\}\s*$')}) AS _not_object",
+        f"(_text IS NULL OR _text RLIKE {_lit(r'^\s*$')}) AS _empty",
+        f"(_r IS NULL OR size(_records) <> 2 OR get(_records, 1).{_END} IS NULL) AS _not_object",
     )
     judged = typed.selectExpr(
         "*",

@@ -10,8 +10,6 @@ from synclane.operators.records import accepted_only
 from synclane.plans.catalog import ItemTables
 from synclane.plans.sync import rejected_records
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 CONSUMER_LAG_SQL = """
 WITH pos AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM item_messages GROUP BY ALL),
 parts AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM pos GROUP BY ALL),
@@ -49,14 +47,6 @@ WHERE c.kafka_partition IS NULL OR c.kafka_offset IS NULL OR NOT EXISTS (
 """
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count shows it has at most ``max_rows`` rows; otherwise
-    the planner is left to shuffle both sides."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def log_positions(log: DataFrame) -> DataFrame:
     """One row per distinct (topic, partition, offset) with its record time."""
     return log.groupBy(*POSITION).agg(F.min("timestamp").alias("timestamp"))
@@ -83,12 +73,17 @@ def consumer_lag(consumed: DataFrame, log: DataFrame) -> DataFrame:
     groups = consumed.agg(F.collect_set("consumer_group")).scalar()
     combos = ends.select("topic", "partition", "log_end", F.explode(groups).alias("consumer_group"))
     combos = combos.join(next_offsets(consumed, positions), ["consumer_group", "topic", "partition"], "left")
-    # The combinations are one row per group and log partition: metadata-sized, checked by count.
-    small = broadcast_if_small(combos.select("consumer_group", "topic", "partition", "next_offset"))
-    unread = positions.join(small, ["topic", "partition"]).where(
-        F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-    lag = unread.groupBy("consumer_group", "topic", "partition").agg(
-        F.count(F.lit(1)).alias("lag"), F.min("timestamp").alias("oldest_unread"))
+    # Groups' next offsets cut each log partition into stretches.  A record is counted once, in its stretch;
+    # a group has not read the stretches from its next offset on.
+    at = ["topic", "partition"]
+    cuts = combos.groupBy(*at).agg(F.sort_array(F.collect_set("next_offset")).alias("cuts"))
+    stretch = F.size(F.filter("cuts", lambda c: c <= F.col("offset")))
+    counts = positions.join(cuts, at).groupBy(*at, stretch.alias("stretch")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("oldest"))
+    first = combos.join(cuts, at).select("consumer_group", *at, F.coalesce(
+        F.array_position("cuts", F.col("next_offset")), F.lit(0)).alias("first"))
+    lag = first.join(counts, at).where(F.col("stretch") >= F.col("first")).groupBy("consumer_group", *at).agg(
+        F.sum("records").alias("lag"), F.min("oldest").alias("oldest_unread"))
     out = combos.join(lag, ["consumer_group", "topic", "partition"], "left")
     return out.select("consumer_group", "topic", "partition", "next_offset", "log_end",
                       F.coalesce("lag", F.lit(0).cast("long")).alias("lag"), "oldest_unread")

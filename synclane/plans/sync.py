@@ -108,11 +108,13 @@ def latest_change_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ItemTables(spark, base_dir)
     cands = change_candidates(
         decode_records(t.messages(), t.contract).where(F.col("item_id").isNotNull()), t.contract, SYNC_AS_OF)
-    winners = latest_per_key(cands.select("item_id", *POSITION, "timestamp"), ["item_id"])
-    counts = (cands.select("item_id", *POSITION).distinct()
-              .groupBy("item_id").agg(F.count(F.lit(1)).alias("candidates")))
-    return winners.join(counts, "item_id").select(
-        "item_id", "topic", "partition", "offset", "timestamp", "candidates")
+    # One narrow pass: the highest offset of each log partition, then the latest of those by time.
+    records = cands.groupBy("item_id", *POSITION).agg(F.max("timestamp").alias("timestamp"))
+    tops = records.groupBy("item_id", "topic", "partition").agg(
+        F.max(F.struct("offset", "timestamp")).alias("top"), F.count(F.lit(1)).alias("candidates"))
+    latest = tops.groupBy("item_id").agg(
+        F.max(F.struct("top.timestamp", "topic", "partition", "top.offset")).alias("win"), F.sum("candidates").alias("candidates"))
+    return latest.select("item_id", "win.topic", "win.partition", "win.offset", "win.timestamp", "candidates")
 
 
 def sync_changes_batch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,13 +20,15 @@ class LogSource:
 
     ``path`` is a folder of envelope Parquet files (``glob`` narrows it to some files, such as a
     single exported log file), or, with ``kafka_servers`` set, the topic names are subscribed on
-    that Kafka cluster and ``path`` is unused.
+    that Kafka cluster and ``path`` is unused.  ``records_per_batch`` bounds each micro-batch of a
+    Kafka stream, so that a long backlog is not read at once.
     """
 
     path: str = ""
     glob: str | None = None
     topics: tuple[str, ...] = ()
     kafka_servers: str | None = None
+    records_per_batch: int = 5_000_000
     options: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -63,7 +65,8 @@ def read_topic_stream(spark: SparkSession, source: LogSource,
     written one after another in offset order.
     """
     if source.is_kafka:
-        return _kafka_reader(spark.readStream, source).load().select(*ENVELOPE_COLUMNS)
+        reader = spark.readStream.option("maxOffsetsPerTrigger", str(source.records_per_batch))
+        return _kafka_reader(reader, source).load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)

@@ -18,6 +18,12 @@ CASES = [
     ('{"itemId":"A1"', "not_an_object"),
     ('{"itemId":"A1"} trailing', "not_an_object"),
     ('{"itemId":"A1","status":ACTIVE}', "not_an_object"),
+    ('{"itemId":"A1"}],[1}', "not_an_object"),
+    ('{"itemId":"A1"},{}],[{}', "not_an_object"),
+    ('{"itemId":"A1"},{"itemId":"A2"}', "not_an_object"),
+    ("  \n", "no_value"),
+    ('{"itemId":"A1","shortDsc":12.50,"vpnNo":1e3,"itemLongDesc":"a \\"7.0\\" b","packQty":2.50}', None),
+    ("{itemId:'A 1.0',shortDsc:-0.10}", None),
     ('{"itemId":"A1","promoFlag":"Y","ItemLevel":"9"}', None),
     ("{'itemId':'A1','shortDsc':'Single quoted'}", None),
     ('{itemId:"A1",itemLevel:2}', None),
@@ -68,6 +74,10 @@ def test_values(decoded):
     assert by_text["{'itemId':'A1','shortDsc':'Single quoted'}"]["short_dsc"] == "Single quoted"
     assert by_text['{"itemId":"A1","promoFlag":"Y","ItemLevel":"9"}']["item_level"] is None
     assert by_text["{}"]["item_id"] is None
+    exact = by_text['{"itemId":"A1","shortDsc":12.50,"vpnNo":1e3,"itemLongDesc":"a \\"7.0\\" b","packQty":2.50}']
+    assert (exact["short_dsc"], exact["vpn_no"], exact["item_long_desc"]) == ("12.50", "1e3", 'a "7.0" b')
+    assert exact["pack_qty"] == 2.5
+    assert by_text["{itemId:'A 1.0',shortDsc:-0.10}"]["short_dsc"] == "-0.10"
 
 
 def test_repeated_field_last_wins(spark):
