@@ -36,19 +36,17 @@ class LogSource:
         return self.kafka_servers is not None
 
 
-def _kafka_reader(reader, source: LogSource, starting: str = "earliest"):
-    reader = (reader.format("kafka").option("kafka.bootstrap.servers", source.kafka_servers)
-              .option("subscribe", ",".join(source.topics)).option("startingOffsets", starting))
-    for k, v in source.options.items():
-        reader = reader.option(k, v)
-    return reader
+def kafka_options(source: LogSource, stream: bool) -> dict[str, str]:
+    """Reader options for the whole topic: up to its present end, or as a stream of bounded batches."""
+    extent = {"maxOffsetsPerTrigger": str(source.records_per_batch)} if stream else {"endingOffsets": "latest"}
+    return {"kafka.bootstrap.servers": source.kafka_servers, "subscribe": ",".join(source.topics),
+            "startingOffsets": "earliest", **extent, **source.options}
 
 
 def read_topic(spark: SparkSession, source: LogSource) -> DataFrame:
     """The whole log as a batch DataFrame of envelope rows."""
     if source.is_kafka:
-        df = _kafka_reader(spark.read, source).option("endingOffsets", "latest").load()
-        return df.select(*ENVELOPE_COLUMNS)
+        return spark.read.format("kafka").options(**kafka_options(source, False)).load().select(*ENVELOPE_COLUMNS)
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
@@ -65,8 +63,7 @@ def read_topic_stream(spark: SparkSession, source: LogSource,
     written one after another in offset order.
     """
     if source.is_kafka:
-        reader = spark.readStream.option("maxOffsetsPerTrigger", str(source.records_per_batch))
-        return _kafka_reader(reader, source).load().select(*ENVELOPE_COLUMNS)
+        return spark.readStream.format("kafka").options(**kafka_options(source, True)).load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
