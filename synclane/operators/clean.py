@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synclane.contract import CONSTANT, CURRENT_TIME, GENERATED_ID, Contract, Field, decimal_bounds
@@ -100,7 +100,7 @@ def _generated_id_sql(f: Field, have_position: bool, id_parts: tuple[str, ...])
     if not have_position:
         return "uuid()"
     parts = ", ".join([f"CAST({_q(p)} AS string)" for p in id_parts] + [_lit(f.name)])
-    h = f"md5(concat_ws('|', {parts}))"
+    h = f"md5(concat_ws('/', {parts}))"
     return (f"concat_ws('-', substring({h}, 1, 8), substring({h}, 9, 4), substring({h}, 13, 4), "
             f"substring({h}, 17, 4), substring({h}, 21, 12))")
 
@@ -132,6 +132,19 @@ def sink_fault(df: DataFrame, contract: Contract) -> str:
             f"WHEN coalesce({range_sql}, false) THEN '{OUT_OF_RANGE}' END")
 
 
+def refused_columns(contract: Contract) -> Column:
+    """The columns of a decoded record whose value the target refuses, in contract order (see :func:`sink_fault`)."""
+    checks = []
+    for f in contract.fields:
+        c = _q(f.name)
+        if f.is_string and f.max_length is not None:
+            checks.append(f"CASE WHEN char_length({c}) > {f.max_length} THEN {_lit(f.name)} END")
+        elif f.is_decimal:
+            checks.append(f"CASE WHEN array_contains(_too_wide, {_lit(f.name)}) OR {c} IS NOT NULL "
+                          f"AND try_cast({c} AS {f.spark_type}) IS NULL THEN {_lit(f.name)} END")
+    return F.expr(f"array_compact(array({', '.join(checks) or 'CAST(NULL AS string)'}))")
+
+
 def with_sink_fault(df: DataFrame, contract: Contract, column: str = "sink_reason") -> DataFrame:
     return df.selectExpr("*", f"{sink_fault(df, contract)} AS {_q(column)}")
 

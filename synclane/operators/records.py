@@ -205,6 +205,12 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
     return fence(judged.selectExpr(*out))
 
 
+def object_fields(value: Column | str) -> Column:
+    """The different field names of a JSON record's outermost object, as they read once quotes and escapes are undone."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.array_distinct(F.map_keys(F.from_json(text, "map<string, string>", _JSON_READ_OPTIONS)))
+
+
 def fence(df: DataFrame) -> DataFrame:
     """The same rows behind a one-row generator, which filters above cannot be pushed through.
 

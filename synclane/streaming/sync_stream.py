@@ -1,5 +1,5 @@
-"""The topic-to-table sync as a stream: every micro-batch is merged onto the newest version of the
-target and written as the next version, named by the batch id.
+"""The topic-to-table sync as a stream: every micro-batch is merged into the target as a version named by
+the batch id, which rewrites only the buckets its keys fall into.
 
 A micro-batch keeps its own latest record per key (see :func:`synclane.operators.merge.latest_per_key`);
 across micro-batches a later batch wins.  Restarted with the same checkpoint the query continues
@@ -15,31 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.contract import Contract
-from synclane.plans.sync import sync_changes
-from synclane.sinks.tables import VersionedTable
+from synclane.plans.sync import latest_changes
+from synclane.sinks.tables import BucketedTable
 from synclane.sources.topic import LogSource, read_topic_stream
 
 
-def sync_stream(spark: SparkSession, source: LogSource, target: VersionedTable, contract: Contract,
+def sync_stream(spark: SparkSession, source: LogSource, target: BucketedTable, contract: Contract,
                 checkpoint: str, as_of: dt.datetime | str | None = None,
                 max_files_per_trigger: int | None = None, available_now: bool = True,
                 processing_time: str | None = None):
     """Start (and with ``available_now`` wait for) the streaming sync; returns the query."""
     stream = read_topic_stream(spark, source, max_files_per_trigger)
-    staging = f"{target.path}-batches"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if target.has(batch_id):
-            return
-        # The micro-batch is staged as files first, so the merge plans over a plain scan and a
-        # retried merge reads the same records.
-        staged = f"{staging}/batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(staged)
-        records = spark.read.parquet(staged)
-        earlier = [v for v in target.versions() if v < batch_id]
-        current = target.read(earlier[-1]) if earlier else target.initial
-        merged = sync_changes(records, current, contract, as_of)
-        target.write(batch_id, merged)
+        if not target.has(batch_id):
+            target.merge(batch_id, latest_changes(batch, contract, as_of))
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -52,9 +42,9 @@ def sync_stream(spark: SparkSession, source: LogSource, target: VersionedTable,
     return query
 
 
-def sync_in_cuts(log: DataFrame, target: VersionedTable, contract: Contract, bounds: list,
+def sync_in_cuts(log: DataFrame, target: BucketedTable, contract: Contract, bounds: list,
                  as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Apply the log in successive time cuts, each merged onto the previous version.
+    """Apply the log in successive time cuts, each merged onto what the one before left.
 
     ``bounds`` are increasing record times; cut ``i`` holds records with
     ``bounds[i] <= timestamp < bounds[i + 1]`` (the last cut includes its upper bound).  Each cut
@@ -64,8 +54,6 @@ def sync_in_cuts(log: DataFrame, target: VersionedTable, contract: Contract, bou
         lo, hi = bounds[i], bounds[i + 1]
         upper = (F.col("timestamp") <= hi) if i == len(bounds) - 2 else (F.col("timestamp") < hi)
         cut = log.where((F.col("timestamp") >= lo) & upper)
-        if target.has(i):
-            continue
-        current = target.read()
-        target.write(i, sync_changes(cut, current, contract, as_of))
+        if not target.has(i):
+            target.merge(i, latest_changes(cut, contract, as_of))
     return target.read()
