@@ -118,6 +118,73 @@ def test_licences(spark):
     assert found == {"a/LICENSE": "MIT", "a/b/c.txt": "MIT", "a/b/d.txt": "CC-BY-NC-4.0", "e/f.txt": None, None: None, "a/g.txt": "MIT"}
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Someone Somewhere
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+GPL = """/* This file is part of Something.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program.  If not, see <https://www.gnu.org/licenses/>. */
+int main() { return 0; }"""
+BSD = """# Copyright (c) 2020, Someone
+# All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice, this
+#    list of conditions and the following disclaimer.
+#
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+#
+"""
+BSD_NAMES = """# 3. Neither the name of Someone nor the names of its
+#    contributors may be used to endorse or promote products derived from
+#    this software without specific prior written permission.
+#
+"""
+BSD_END = """# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+# AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+MPL = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_licences_in_their_real_wordings(spark):
+    wordings = [
+        (MIT, "MIT"), (GPL, "GPL-3.0"), (GPL.replace("version 3", "version 2"), "GPL-2.0"), (BSD + BSD_NAMES + BSD_END, "BSD-3-Clause"),
+        (GPL.replace("GNU General", "GNU Lesser General"), "LGPL-3.0"), (BSD + BSD_END, "BSD-2-Clause"), (MPL, "MPL-2.0"),
+        ("# SPDX-License-Identifier: MIT\nimport os", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0-only OR MIT"),
+        ("Copyright 2020 Someone. All rights reserved.", "LicenseRef-all-rights-reserved"),
+        ("x\nLicensed under the Apache\nLicense, Version 2.0", "Apache-2.0"), ("Licensed under the Apache License, Version 1.1", None),
+        ("Licensed under the GNU GPLv3", "GPL-3.0"), ("We had to license the hall; the rights were reserved for the band.", None),
+        ("This work is licensed under the GNU General Public License.", "GPL-1.0-or-later"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0")]
+    rows = [(f"{i}/a.txt", text) for i, (text, _) in enumerate(wordings)] + [("p/LICENSE", MIT), ("p/q/r.py", "pass")]
+    found = {r["path"]: r["licence"] for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{i}/a.txt": licence for i, (_, licence) in enumerate(wordings)} | {"p/LICENSE": "MIT", "p/q/r.py": "MIT"}
+
+
 def test_weighted_fingerprints_estimate_jaccard(spark):
     pick = random.Random(4)
     rows = []
