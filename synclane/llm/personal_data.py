@@ -1,10 +1,11 @@
 """Personal data in texts, and the terms around it that give it away.
 
 Addresses and numbers are found by their form.  What else reveals them is learned from the corpus: a
-term that stands near a protected value much more often than chance tells about it.  With ``n(t)`` texts that hold
-term t, ``n(e)`` that hold value e and ``n(t, e)`` in which t stands near e, the term tells
+term that stands in texts with a protected value much more often than chance tells about it.  With ``n(t)`` texts that hold
+term t, ``n(e)`` that hold value e and ``n(t, e)`` that hold both, of N texts without copies, the term tells
 ``log(N * n(t, e) / (n(t) * n(e)))`` of the ``log(N / n(e))`` bits that identify the value.  Terms that tell more than
-one share of them are replaced by their kind, those that tell more than a higher share are removed.
+one share of them are replaced by their kind wherever they stand in a text with the value, those that tell more than a
+higher share are removed.
 
 All of this is DataFrame code.  Patterns use possessive quantifiers where giving back cannot help, so very
 long runs need neither stack nor repeated scans.
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from synclane.llm.copies import repeated_rows
 from synclane.llm.tables import free_name, read_table, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -35,10 +38,10 @@ CHECKS = {
     "card": f"CASE WHEN length({_DIGITS}) BETWEEN 16 AND 19 THEN {_LUHN} ELSE false END",
     "phone": f"length({_DIGITS}) BETWEEN 8 AND 15",
 }
-NEAR_CHARS = 60
 GENERALISE_SHARE = 0.7
 REMOVE_SHARE = 0.9
-MIN_CONTEXTS = 3
+#: A term is judged by this many texts with both it and the value at least; copies count once.
+MIN_TEXTS = 3
 
 
 def _matches(kind: str, text: str) -> str:
@@ -64,19 +67,13 @@ def base_spans(text: Column | str) -> Column:
     return F.expr(f"concat({', '.join(_matches(kind, text) for kind in PATTERNS)})")
 
 
-def _terms_near(text: str) -> str:
-    """SQL for the words within NEAR_CHARS of span ``s``: (term, start, end) each, words cut by the edge left out."""
-    def words(begin: str, size: str, first: str, last: str) -> str:
-        pieces = f"split(substr({text}, {begin} + 1, {size}), r'[^\\p{{L}}\\p{{N}}]', -1)"
-        return f"""aggregate({pieces}, named_struct('i', 0, 'n', size({pieces}), 'end', {begin} - 1,
-                'found', CAST(array() AS array<struct<term: string, start: int, end: int>>)),
-            (done, w) -> named_struct('i', done.i + 1, 'n', done.n, 'end', done.end + 1 + char_length(w), 'found',
-                IF(char_length(w) > 2 AND (done.i > 0 OR {first}) AND (done.i < done.n - 1 OR {last}), concat(done.found,
-                   array(named_struct('term', lower(w), 'start', done.end + 1, 'end', done.end + 1 + char_length(w)))), done.found)),
-            done -> done.found)"""
-    begin, rest = f"greatest(s.start - {NEAR_CHARS}, 0)", f"char_length({text}) - s.end"
-    return f"concat({words(begin, f's.start - {begin}', f's.start <= {NEAR_CHARS}', 'true')}, " \
-           f"{words('s.end', f'least({NEAR_CHARS}, {rest})', 'true', f'{rest} <= {NEAR_CHARS}')})"
+def _without(text: str, spans: str) -> Column:
+    """The text with blanks in place of its spans, so that all else keeps its place."""
+    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(by_place, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), lambda done, s: F.struct(
+        F.concat(done["text"], F.substr(F.col(text), done["end"] + 1, F.greatest(s["start"] - done["end"], F.lit(0))),
+                 F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], done["end"]))).alias("text"),
+        F.greatest(done["end"], s["end"]).alias("end")), lambda done: F.concat(done["text"], F.substr(F.col(text), done["end"] + 1)))
 
 
 def _document_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -85,19 +82,23 @@ def _document_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_texts"))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of ``value`` and ``term`` with the ``share`` of the value's information that the term tells.
 
-    Only terms seen near a value between MIN_CONTEXTS different pairs of words count: a passage that is repeated in
-    full or nearly in full says nothing new.
+    ``found`` has ``row``, the ``rest`` of its text without protected values, and its ``values``.  All counts are of texts
+    and leave out copies: a passage that is repeated in full or nearly in full says nothing new.
     """
-    near = found.select("value", "near", F.posexplode("near").alias("i", "t")).select(
-        "value", "t", F.xxhash64(F.get("near", F.col("i") - 1)["term"], F.get("near", F.col("i") + 1)["term"]).alias("context"))
-    pairs = (near.select("value", "t.term", "context").distinct().groupBy("value", "term").agg(F.count("*").alias("n_both"))
-             .where(F.col("n_both") >= MIN_CONTEXTS))
-    values = found.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    copies = repeated_rows(docs)
+    found, docs = found.join(copies, "row", "left_anti"), docs.join(copies, "row", "left_anti")
+    held = found.select("row", F.explode("values").alias("value"))
+    values = written(held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= MIN_TEXTS), "values")
+    holders = held.join(values, "value").groupBy("row").agg(F.collect_list("value").alias("often"))
+    terms = F.array_distinct(F.split(F.lower("rest"), r"[^\p{L}\p{N}]+"))
+    both = found.join(holders, "row").select("often", F.explode(terms).alias("term")).where("char_length(term) > 2").select(
+        F.explode("often").alias("value"), "term")
+    pairs = both.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
     total = docs.agg(F.count("*").alias("n"))
-    counted = pairs.join(_document_counts(docs, text), "term").join(values, "value").join(F.broadcast(total))
+    counted = pairs.join(_document_counts(docs, "text"), "term").join(values, "value").join(F.broadcast(total))
     tells = F.log(F.col("n") * F.col("n_both") / (F.col("n_texts") * F.col("n_value"))) / F.log(F.col("n") / F.col("n_value"))
     return counted.where("n > n_value").select("value", "term", tells.alias("share"))
 
@@ -109,12 +110,15 @@ def find_personal_data(docs: DataFrame, row: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(row).alias("row"), F.col(text).alias("text"))
     spans = rows.select("row", "text", base_spans("text").alias("spans")).where("size(spans) > 0")
-    found = written(spans.select("row", "text", F.explode("spans").alias("s")).select(
-        "row", "s.*", F.expr(_terms_near("text")).alias("near")), "personal-data")
-    telling = disclosing_terms(found, rows, "text").where(F.col("share") >= GENERALISE_SHARE)
-    near = found.select("row", "value", F.explode("near").alias("t")).select("row", "value", "t.*")
-    terms = near.join(telling, ["value", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-    every = found.select("row", "kind", "start", "end", F.lit(1.0).alias("share")).unionByName(
+    found = written(spans.select("row", "spans", _without("text", "spans").alias("rest"), F.array_distinct("spans.value").alias("values")), "personal-data")
+    telling = written(disclosing_terms(found, rows).where(F.col("share") >= GENERALISE_SHARE), "telling-terms")
+    told = found.select("row", F.explode("values").alias("value")).join(telling, "value").groupBy("row", "term").agg(F.max("share").alias("share"))
+    # One character stands between two pieces, so their lengths give the places.
+    pieces = found.join(told.select("row").distinct(), "row", "left_semi").select("row", F.posexplode(F.split("rest", r"[^\p{L}\p{N}]", -1)).alias("i", "word"))
+    end = F.sum(F.char_length("word") + 1).over(Window.partitionBy("row").orderBy("i")).cast("int") - 1
+    placed = pieces.select("row", F.lower("word").alias("term"), (end - F.char_length("word")).alias("start"), end.alias("end"))
+    terms = placed.where("term != ''").join(told, ["row", "term"])
+    every = found.select("row", F.explode("spans").alias("s")).select("row", "s.kind", "s.start", "s.end", F.lit(1.0).alias("share")).unionByName(
         terms.select("row", F.lit(KINDS.index("term")).alias("kind"), "start", "end", "share"))
     return every.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "share"))).alias("spans"))
 

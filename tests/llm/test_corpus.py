@@ -111,6 +111,17 @@ def test_terms_that_tell(spark):
     assert {r["doc_id"]: r["text"] for r in found}[200] == dict(rows)[200]
 
 
+def test_terms_that_tell_in_fixed_wording_and_far_away(spark):
+    pick = random.Random(8)
+    other = lambda n: " ".join(pick.choice(WORDS) + pick.choice(WORDS) for _ in range(n))
+    signed = [f"Quillam {other(40)} Regards Quillam Office z@mail.example.com" for _ in range(6)]
+    letter = f"{other(30)} Ostrander {other(30)} y@mail.example.com"
+    rows = list(enumerate([*signed, letter, letter, letter + " end", letter + " more", *(other(40) for _ in range(300))]))
+    found = {r["doc_id"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Quillam" in text or "@" in text for text in found.values())
+    assert all("Ostrander" in found[i] for i in range(6, 10)) and found[200] == dict(rows)[200]
+
+
 def test_licences(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "text"), ("a/b/d.txt", "x\nLicensed under CC BY-NC 4.0.\ny"),
             ("e/f.txt", None), (None, "text"), ("a/g.txt", "a licence to be silly")]
