@@ -25,7 +25,7 @@ from synclane.llm.tables import read_table
 #: Piece probabilities are fitted on this many documents of each language at most.
 SAMPLE_PER_LANGUAGE = 300
 ROUNDS = 3
-#: Longer pieces are not used, and longer words are scored in stretches of this many characters.
+#: Longer pieces are not used, and longer words are learned and scored in stretches of this many characters.
 LONGEST_PIECE, LONGEST_WORD = 12, 24
 #: The share of probability for characters and pieces not seen in a language.
 UNSEEN = 1e-6
@@ -50,6 +50,11 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return np.repeat(np.arange(len(texts)), np.diff(np.asarray(cut.offsets))), words.indices.to_numpy(), words.dictionary.to_pylist()
 
 
+def stretches(word: str) -> list[str]:
+    """The word in parts of LONGEST_WORD characters; an empty word is one part."""
+    return [word[a:a + LONGEST_WORD] for a in range(0, max(1, len(word)), LONGEST_WORD)]
+
+
 @dataclass
 class Model:
     pieces: dict[str, int]
@@ -89,8 +94,9 @@ class Model:
         fresh = {}
         for i in range(0, len(new), _WORDS_AT_ONCE):
             some = new[i:i + _WORDS_AT_ONCE]
-            parts = [w[a:a + LONGEST_WORD] for w in some for a in range(0, max(1, len(w)), LONGEST_WORD)]
-            of = np.repeat(np.arange(len(some)), [max(1, -(-len(w) // LONGEST_WORD)) for w in some])
+            cut = [stretches(w) for w in some]
+            parts = [part for of_word in cut for part in of_word]
+            of = np.repeat(np.arange(len(some)), [len(of_word) for of_word in cut])
             cuts, sizes = self.cuts(parts)
             logs = np.log(self.forward(cuts, len(parts), sizes.max())[sizes, np.arange(len(parts))])
             whole = np.zeros((len(some), len(self.languages)), np.float32)
@@ -121,13 +127,14 @@ class Model:
 def fit(counts: dict[str, dict[str, int]], pieces: dict[str, int]) -> Model:
     """Fit piece probabilities on how often each language has each word."""
     languages = sorted(counts)
-    words = sorted({w[:LONGEST_WORD] for of in counts.values() for w in of if w})
+    words = sorted({part for of in counts.values() for w in of if w for part in stretches(w)})
     number = {w: k for k, w in enumerate(words)}
     often = np.zeros((len(words), len(languages)))
     for k, language in enumerate(languages):
         for word, n in counts[language].items():
             if word:
-                often[number[word[:LONGEST_WORD]], k] += n
+                for part in stretches(word):
+                    often[number[part], k] += n
     model = Model(pieces, languages, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
     for _ in range(ROUNDS):
         expected = np.zeros_like(model.probability)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,9 @@ def test_language(spark):
     found = {r["doc_id"]: r for r in table.select("doc_id", "lang", language.identify(table, model).alias("f")).collect()}
     assert all(found[i]["f"]["lang"] == found[i]["lang"] for i in range(100, 200))
     assert found[900]["f"]["lang"] == found[901]["f"]["lang"] == "und" and 0 <= found[902]["f"]["score"] <= 1
+
+
+def test_language_learns_from_all_of_a_long_word():
+    same = "x" * language.LONGEST_WORD
+    model = language.fit({"aa": {same + "ab" * 20: 5}, "bb": {same + "cd" * 20: 5}}, {c: i for i, c in enumerate("xabcd", 1)})
+    assert model.predict(pa.array(["abab", "cdcd"]))[0] == ["aa", "bb"] and model.probability[2, 0] > 0.2 > model.probability[2, 1]
