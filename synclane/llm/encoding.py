@@ -1,15 +1,15 @@
 """Texts to token ids with a public tokenizer, at corpus speed.
 
-Words repeat, so a worker encodes each word once and looks it up afterwards.  That gives the ids of
-encoding whole texts because the tokenizers used here never join text across white space: a text may be
-cut before a single space.  A text with white space before a space is encoded whole.
+Words repeat, so a worker encodes the words of many texts once and remembers those that came back lately.
+That gives the ids of encoding whole texts because the tokenizers used here never join text across white
+space: a text may be cut before a single space.  A text with white space before a space is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,13 +17,49 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # White space followed by a space; RE2 knows ASCII white space only, so the rest is listed.
-_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-_REMEMBERED_WORDS = 700_000
-_TEXTS_AT_ONCE = 2_000
+SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
+_RECENT_WORDS = 60_000
+_TEXTS_AT_ONCE, _ENCODED_AT_ONCE = 2_000, 1_000
+
+
+class RecentWords:
+    """What was worked out for the words of late, in bounded memory.
+
+    A word is kept from the second time it is asked for; until then only its hash is.  Once ``size`` words or
+    ``4 * size`` hashes are held, those not asked for since the last time that happened are forgotten.
+    """
+
+    def __init__(self, size: int = _RECENT_WORDS):
+        self.size = size
+        self.recent: dict[str, object] = {}
+        self.older: dict[str, object] = {}
+        self.once: set[int] = set()
+
+    def look_up(self, words: list[str], work_out: Callable[[list[str]], list]) -> list:
+        """The value of each of ``words``, which are all different; ``work_out`` makes those of new ones."""
+        found = [*map(self.recent.get, words)]
+        missing = [k for k, value in enumerate(found) if value is None]
+        new = []
+        for k in missing:
+            if (value := self.older.get(words[k])) is None:
+                new.append(k)
+            else:
+                self.recent[words[k]] = found[k] = value
+        for k, value in zip(new, work_out([words[k] for k in new])):
+            found[k] = value
+            if (key := hash(words[k])) in self.once:
+                self.recent[words[k]] = value
+            else:
+                self.once.add(key)
+        if len(self.recent) >= self.size:
+            self.recent, self.older = {}, self.recent
+        if len(self.once) >= 4 * self.size:
+            self.once = set()
+        return found
 
 
 class WordEncoder:
-    """Encodes texts with one tokenizer file and remembers up to ``_REMEMBERED_WORDS`` words."""
+    """Encodes texts with one tokenizer file."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -31,20 +67,18 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.words = RecentWords()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+        ids = []
+        for i in range(0, len(texts), _ENCODED_AT_ONCE):  # the library's results are large until their ids are taken
+            encoded = self.tokenizer.encode_batch_fast(texts[i:i + _ENCODED_AT_ONCE], add_special_tokens=False)
+            ids += [array("I", e.ids).tobytes() for e in encoded]
+        return ids
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of each word with a space in front."""
-        found = [*map(self.known.get, words)]
-        new = [k for k, ids in enumerate(found) if ids is None]
-        for k, ids in zip(new, self._ids([f" {words[k]}" for k in new])):
-            found[k] = ids
-        self.known.update((words[k], found[k]) for k in new[:max(0, _REMEMBERED_WORDS - len(self.known))])
-        return found
+        return self.words.look_up(words, lambda new: self._ids([f" {w}" for w in new]))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a NULL text has none."""
@@ -52,7 +86,7 @@ class WordEncoder:
             yield from self._encode(pc.fill_null(texts.slice(i, _TEXTS_AT_ONCE), ""))
 
     def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        whole = pc.match_substring_regex(texts, _RUN).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
         cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         bounds = np.asarray(cut.offsets)
         words = cut.flatten().dictionary_encode()
