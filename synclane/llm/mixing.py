@@ -19,7 +19,7 @@ from synclane.llm.tables import read_table, written
 MOST_REPEATS = 3
 BLOCK_WORDS = 1 << 14
 _SPACE = r" \x09-\x0D"
-_DOCUMENTS_IN_BUCKET = 10_000
+_DOCUMENTS_IN_BUCKET = 1_000
 _POINTS_IN_BIN, _SLOTS_IN_CHUNK = 64, 1 << 14
 
 
