@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from synclane.contract import POSITION, Contract
 from synclane.functions.values import differing_columns
 from synclane.operators.clean import apply_defaults, conform_to_sink, with_sink_fault
-from synclane.operators.merge import latest_per_key, upsert
+from synclane.operators.merge import highest_per_partition, latest_per_key, upsert
 from synclane.operators.records import accepted_only, decode_records, fence
 from synclane.plans.catalog import ItemTables
 from synclane.session import new_scratch
@@ -39,6 +39,12 @@ def latest_changes(envelope: DataFrame, contract: Contract,
     return latest_per_key(cands, contract.key)
 
 
+def mergeable_changes(envelope: DataFrame, contract: Contract,
+                      as_of: dt.datetime | str | None = None) -> DataFrame:
+    """What a :class:`synclane.sinks.tables.KeyedTable` merges: each key's highest record of every log partition."""
+    return highest_per_partition(change_candidates(decode_records(envelope, contract), contract, as_of), contract.key)
+
+
 def sync_changes(envelope: DataFrame, target: DataFrame, contract: Contract,
                  as_of: dt.datetime | str | None = None, mark: str | None = None) -> DataFrame:
     """The target after the log records in ``envelope`` are applied in arrival order."""

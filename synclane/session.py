@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,15 @@ def new_scratch(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def retried(action: Callable[[], None], attempts: int, wait: float = 0) -> None:
+    """Run ``action`` until it succeeds, ``attempts`` times at most; the last failure is raised.  The ``wait`` between them, in
+    seconds, doubles each time."""
+    for attempt in range(attempts):
+        try:
+            return action()
+        except Exception:
+            if attempt + 1 == attempts:
+                raise
+            time.sleep(wait * 2 ** attempt)

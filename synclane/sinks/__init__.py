@@ -1,7 +1,7 @@
-"""Sinks: the item topic, the versioned target table and keyed database tables."""
+"""Sinks: the item topic, the keyed target table and database tables."""
 
-from synclane.sinks.jdbc import merge_into_jdbc
-from synclane.sinks.tables import BucketedTable, VersionedTable
+from synclane.sinks.jdbc import Database, merge_into_jdbc
+from synclane.sinks.tables import KeyedTable
 from synclane.sinks.topic import TopicSink, path_exists, publish
 
-__all__ = ["BucketedTable", "TopicSink", "VersionedTable", "merge_into_jdbc", "path_exists", "publish"]
+__all__ = ["Database", "KeyedTable", "TopicSink", "merge_into_jdbc", "path_exists", "publish"]

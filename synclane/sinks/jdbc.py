@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from synclane.session import retried
 
 _QUOTES = {"mysql": "`", "postgresql": '"'}
 
@@ -32,28 +35,51 @@ def merge_statement(table: str, staged: str, columns: Sequence[str], keys: Seque
             f"DO UPDATE SET {', '.join(f'{c} = EXCLUDED.{c}' for c in replaced)}")
 
 
-def merge_into_jdbc(rows: DataFrame, url: str, table: str, keys: Sequence[str] = ("item_id",),
-                    properties: dict[str, str] | None = None) -> None:
+@dataclass
+class Database:
+    """A database reached by JDBC.  ``properties`` are its connection's: ``user``, ``password`` and ``driver`` (the driver's
+    class name)."""
+
+    url: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def dialect(self) -> str:
+        return self.url.split(":")[1]
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Write ``rows`` to a new table, in parallel."""
+        rows.write.jdbc(self.url, table, mode="error", properties=self.properties)
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        jvm = spark.sparkContext._jvm
+        login = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
+
+def merge_into_jdbc(rows: DataFrame, database: Database, table: str, keys: Sequence[str] = ("item_id",),
+                    attempts: int = 3, wait: float = 1) -> None:
     """Merge ``rows`` (one per key) into ``table``, whose primary key is ``keys``.
 
-    ``properties`` are the connection's: ``user``, ``password`` and ``driver`` (the driver's class name).
+    A failed merge is tried again, up to ``attempts`` times in all, with a pause of ``wait`` seconds that doubles.  Each
+    attempt stages the rows in a table of its own and drops it.
     """
-    properties = properties or {}
-    staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
-    merge = merge_statement(table, staged, rows.columns, keys, url.split(":")[1])
-    jvm = rows.sparkSession.sparkContext._jvm
-    login = jvm.java.util.Properties()
-    for name, value in properties.items():
-        login.setProperty(name, value)
-    if "driver" in properties:
-        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
-    connection = jvm.java.sql.DriverManager.getConnection(url, login)
-    try:
-        statement = connection.createStatement()
+    spark = rows.sparkSession
+
+    def merge() -> None:
+        staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+        statement = merge_statement(table, staged, rows.columns, keys, database.dialect)
         try:
-            rows.write.jdbc(url, staged, mode="error", properties=properties)
-            statement.executeUpdate(merge)
+            database.write(rows, staged)
+            database.execute(spark, statement)
         finally:
-            statement.executeUpdate(f"DROP TABLE IF EXISTS {staged}")
-    finally:
-        connection.close()
+            database.execute(spark, f"DROP TABLE IF EXISTS {staged}")
+    retried(merge, attempts, wait)

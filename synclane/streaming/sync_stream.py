@@ -1,35 +1,40 @@
-"""The topic-to-table sync as a stream: every micro-batch is merged into the target as a version named by
-the batch id, which rewrites only the buckets its keys fall into.
+"""The topic-to-table sync as a stream: every micro-batch is merged into the target.
 
-A micro-batch keeps its own latest record per key (see :func:`synclane.operators.merge.latest_per_key`);
-across micro-batches a later batch wins.  Restarted with the same checkpoint the query continues
-after the last committed batch, and a replayed batch finds its version written and changes
-nothing.
+The target keeps what each row came from, so it ends the same whatever the order of the log's files and the size of
+the micro-batches, and a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.contract import Contract
-from synclane.plans.sync import latest_changes
-from synclane.sinks.tables import BucketedTable
+from synclane.operators.merge import highest_per_partition
+from synclane.operators.records import decode_records
+from synclane.plans.sync import change_candidates, mergeable_changes
+from synclane.sinks.tables import KeyedTable
 from synclane.sources.topic import LogSource, read_topic_stream
 
 
-def sync_stream(spark: SparkSession, source: LogSource, target: BucketedTable, contract: Contract,
+def sync_stream(spark: SparkSession, source: LogSource, target: KeyedTable, contract: Contract,
                 checkpoint: str, as_of: dt.datetime | str | None = None,
                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                processing_time: str | None = None):
-    """Start (and with ``available_now`` wait for) the streaming sync; returns the query."""
+                processing_time: str | None = None, copy_to: Callable[[DataFrame], None] | None = None):
+    """Start (and with ``available_now`` wait for) the streaming sync; returns the query.
+
+    ``copy_to`` is called once for every micro-batch with the rows that now hold for its keys, to merge them into a
+    database (see :func:`synclane.sinks.jdbc.merge_into_jdbc`).  After a failure it may get the same rows again.
+    """
     stream = read_topic_stream(spark, source, max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not target.has(batch_id):
-            target.merge(batch_id, latest_changes(batch, contract, as_of))
+        current = target.merge(mergeable_changes(batch, contract, as_of))
+        if copy_to:
+            copy_to(current)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -42,18 +47,19 @@ def sync_stream(spark: SparkSession, source: LogSource, target: BucketedTable, c
     return query
 
 
-def sync_in_cuts(log: DataFrame, target: BucketedTable, contract: Contract, bounds: list,
+def sync_in_cuts(log: DataFrame, target: KeyedTable, contract: Contract, bounds: list, staged: str,
                  as_of: dt.datetime | str | None = None) -> DataFrame:
     """Apply the log in successive time cuts, each merged onto what the one before left.
 
     ``bounds`` are increasing record times; cut ``i`` holds records with
-    ``bounds[i] <= timestamp < bounds[i + 1]`` (the last cut includes its upper bound).  Each cut
-    is written as a version, as a scheduled incremental sync would leave it.
+    ``bounds[i] <= timestamp < bounds[i + 1]`` (the last cut includes its upper bound).  The log is decoded once, into a
+    table at ``staged`` with a folder for each cut.
     """
+    cut = sum(((F.col("timestamp") >= b).cast("int") for b in bounds[1:-1]), F.lit(0))
+    decoded = decode_records(log.where(F.col("timestamp").between(bounds[0], bounds[-1])), contract)
+    changes = change_candidates(decoded, contract, as_of).withColumn("_cut", cut)
+    highest_per_partition(changes, [*contract.key, "_cut"]).write.partitionBy("_cut").parquet(staged)
+    changes = log.sparkSession.read.parquet(staged)
     for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        upper = (F.col("timestamp") <= hi) if i == len(bounds) - 2 else (F.col("timestamp") < hi)
-        cut = log.where((F.col("timestamp") >= lo) & upper)
-        if not target.has(i):
-            target.merge(i, latest_changes(cut, contract, as_of))
+        target.merge(changes.where(F.col("_cut") == i))
     return target.read()

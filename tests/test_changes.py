@@ -10,7 +10,7 @@ from synclane.operators.records import decode_records
 from synclane.plans.batches import halts, merge_batches, number_batches
 from synclane.plans.changes import changed_columns, overwritten_updates, undeclared_fields
 from synclane.plans.families import trace_to_top
-from synclane.sinks.tables import BucketedTable
+from synclane.sinks.tables import KeyedTable
 
 
 def at(day: int) -> dt.datetime:
@@ -80,7 +80,7 @@ def test_batches_merge_once_and_go_on_after_a_restart(spark, tmp_path):
     log = log_of(spark, (0, 1, '{"itemId":"A","status":"1"}', 9), (0, 2, "42", 1), (0, 3, '{"itemId":"A","status":"2"}', 1), (0, 4, '{"itemId":"B"}', 1))
     decode_records(number_batches(log, 2), ITEM_CONTRACT, keep=["topic", "partition", "offset", "timestamp", "batch"]).write.parquet(f"{tmp_path}/log")
     decoded = spark.read.parquet(f"{tmp_path}/log")
-    target = BucketedTable(spark, f"{tmp_path}/target", spark.createDataFrame([], ITEM_CONTRACT.schema()))
+    target = KeyedTable(spark, f"{tmp_path}/target", spark.createDataFrame([], ITEM_CONTRACT.schema()))
     report = lambda: sorted(tuple(r) for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/reports").collect())
     merge_batches(decoded.where("batch = 1"), target, ITEM_CONTRACT, f"{tmp_path}/reports", "2026-11-01 00:00:00")
     assert report() == [(1, 2, 1, 1, 0, 1)]
@@ -88,16 +88,3 @@ def test_batches_merge_once_and_go_on_after_a_restart(spark, tmp_path):
         merge_batches(decoded, target, ITEM_CONTRACT, f"{tmp_path}/reports", "2026-11-01 00:00:00")
         assert report() == [(1, 2, 1, 1, 0, 1), (2, 2, 0, 1, 1, 2)]
         assert {(r["item_id"], r["status"]) for r in target.read().where("item_id = 'A'").collect()} == {("A", "2")}
-
-
-def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    start = spark.range(100).select(F.col("id").cast("string").alias("item_id"), F.lit("old").alias("v"))
-    table = BucketedTable(spark, f"{tmp_path}/t", start, buckets=8)
-    table.merge(0, start.limit(0))
-    change = spark.createDataFrame([("7", "new"), ("x", "new")], "item_id string, v string")
-    table.merge(3, change)
-    table.merge(3, change.withColumn("v", F.lit("replayed")))
-    rows = {r["item_id"]: r["v"] for r in table.read().collect()}
-    assert len(rows) == 101 and table.read().count() == 101 and {k for k, v in rows.items() if v != "old"} == {"7", "x"}
-    assert rows["7"] == "new" and table.read(0).count() == 100
-    assert len([*(tmp_path / "t" / "v=000000000003").glob("_bucket=*")]) <= 2

@@ -1,9 +1,36 @@
 """What is sent to Kafka and to databases, checked without a server."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from synclane.sinks.jdbc import merge_statement
+from synclane.contract import ITEM_CONTRACT
+from synclane.sinks.jdbc import merge_into_jdbc, merge_statement
+from synclane.sinks.tables import KeyedTable
 from synclane.sources.topic import LogSource, kafka_options
+from synclane.streaming.sync_stream import sync_stream
+
+
+class Tables:
+    """Stands in for a database: it keeps staged rows in memory and merges them as the statement says."""
+
+    dialect = "mysql"
+
+    def __init__(self, failures=0):
+        self.failures, self.staged, self.rows, self.merges = failures, {}, {}, 0
+
+    def write(self, rows, table):
+        self.staged[table] = rows.collect()
+
+    def execute(self, spark, statement):
+        if statement.startswith("DROP"):
+            self.staged.pop(statement.split()[-1], None)
+            return
+        if self.failures:
+            self.failures -= 1
+            raise ConnectionError("lost")
+        self.merges += 1
+        table = statement.split(" FROM ")[1].split()[0]
+        self.rows |= {r["item_id"]: r["status"] for r in self.staged[table]}
 
 
 def test_kafka_streams_are_read_in_bounded_batches():
@@ -22,3 +49,30 @@ def test_merge_statements():
         'ON CONFLICT ("a", "b") DO UPDATE SET "c" = EXCLUDED."c"')
     with pytest.raises(ValueError):
         merge_statement("item", "s", ["a"], ["a"], "other")
+
+
+def test_stream_ends_in_a_database(spark, tmp_path):
+    """Each micro-batch is merged once; a failed merge is tried again, and a replayed batch changes nothing."""
+    def arrive(*records):
+        rows = [(None, bytearray(value.encode()), "t", 0, offset) for offset, value in records]
+        df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+        df.coalesce(1).withColumn("timestamp", F.timestamp_seconds("offset")).write.mode("append").parquet(f"{tmp_path}/log")
+
+    def sync(database, attempts=3, checkpoint="checkpoint"):
+        target = KeyedTable(spark, f"{tmp_path}/target", spark.createDataFrame([], ITEM_CONTRACT.schema()))
+        sync_stream(spark, LogSource(f"{tmp_path}/log"), target, ITEM_CONTRACT, f"{tmp_path}/{checkpoint}", "2026-11-01 00:00:00",
+                    copy_to=lambda rows: merge_into_jdbc(rows, database, "item", attempts=attempts, wait=0))
+
+    database = Tables(failures=2)
+    arrive((1, '{"itemId":"A","status":"1"}'), (3, '{"itemId":"A","status":"3"}'), (4, '{"itemId":"B","status":"4"}'))
+    sync(database)
+    assert (database.rows, database.merges, database.staged) == ({"A": "3", "B": "4"}, 1, {})
+    arrive((2, '{"itemId":"A","status":"2"}'), (5, '{"itemId":"C","status":"5"}'))  # an older record comes late
+    database.failures = 1
+    with pytest.raises(Exception, match="lost"):
+        sync(database, attempts=1)
+    assert database.merges == 1
+    sync(database)  # the failed batch is replayed
+    assert (database.rows, database.merges) == ({"A": "3", "B": "4", "C": "5"}, 2)
+    sync(database, checkpoint="new")  # the whole log again
+    assert database.rows == {"A": "3", "B": "4", "C": "5"}

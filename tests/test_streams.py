@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from synclane.contract import ITEM_CONTRACT
 from synclane.plans.catalog import ItemTables
 from synclane.session import new_scratch
+from synclane.sources.topic import LogSource
 from synclane.streaming.drain import drain_topic
 
 
@@ -38,3 +40,25 @@ def test_drain_reads_from_history_position(spark, sf001):
                          & (F.col("offset") >= r["from_offset"]))
         assert part.count() == r["records_read"]
         assert r["to_offset"] == part.agg(F.max("offset")).first()[0] + 1
+
+
+def test_files_out_of_order_are_read_once_also_without_the_checkpoint(spark, tmp_path):
+    def arrive(*offsets):
+        df = spark.createDataFrame([(None, bytearray(b'{"itemId":"A"}'), "t", o % 2, o) for o in offsets],
+                                   "key binary, value binary, topic string, partition int, offset long")
+        df.coalesce(1).withColumn("timestamp", F.timestamp_seconds("offset")).write.mode("append").parquet(f"{tmp_path}/log")
+
+    def drain(checkpoint):
+        found = drain_topic(spark, LogSource(f"{tmp_path}/log"), "item_group", f"{tmp_path}/state", ITEM_CONTRACT,
+                            history_path=f"{tmp_path}/history", max_files_per_trigger=1, checkpoint=f"{tmp_path}/{checkpoint}")
+        return sorted((r["partition"], r["records_read"]) for r in found.collect())
+
+    arrive(40_000, 40_003, 70_001)
+    assert drain("one") == [(0, 1), (1, 2)]
+    arrive(7, 8, 40_002)  # lower offsets come later
+    arrive(40_003, 9)
+    assert drain("one") == [(0, 2), (1, 2)]
+    arrive(10)
+    assert drain("two") == [(0, 1)]
+    read = sorted(r["kafka_offset"] for r in spark.read.parquet(f"{tmp_path}/history").collect())
+    assert read == [7, 8, 9, 10, 40_000, 40_002, 40_003, 70_001]
