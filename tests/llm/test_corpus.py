@@ -103,6 +103,36 @@ def test_personal_data(spark, empty):
     assert personal_data.sanitise(empty).count() == 0
 
 
+def _spans(text):
+    """Base spans by plain regular expressions."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    return [(k, m.start(), m.end()) for k, (pattern, fine) in enumerate(kinds) for m in re.finditer(pattern, text) if fine(m[0])]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    pick = random.Random(9)
+    parts = ["a", "é", "🎉", "@", ".", "b@c.d", "_x@y.z", "-", " ", "1", "10.0.0.1", "255.256.1.1", ".5", "4111 1111 1111 1111", "+", "+1 (212) 555-0100",
+             "%", "z@mail.example.com", "(", "00"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randrange(1, 30))) for _ in range(1500)]
+    texts += ["a@b.c " * 700, "x" * 5_000 + "@y.z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row int, text string")
+    found = {r["row"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]]
+             for r in docs.select("row", personal_data.base_spans("text").alias("spans")).collect()}
+    assert found == {i: _spans(t) for i, t in enumerate(texts)}
+
+
+def test_personal_data_in_very_long_texts(spark):
+    """A million letters without a blank and 50,000 addresses in one text; either takes hours if work grows with the square."""
+    texts = ["f" * 1_000_000 + " z@mail.example.com", "7" * 1_000_000, " ".join(f"n{i}@mail.example.com" for i in range(50_000))]
+    clean = {r["i"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()}
+    assert clean == {0: "f" * 1_000_000 + " <email>", 1: texts[1], 2: " ".join(["<email>"] * 50_000)}
+
+
 def test_terms_that_tell(spark):
     pick = random.Random(3)
     other = lambda n: " ".join(pick.choice(WORDS) for _ in range(n))
