@@ -2,7 +2,8 @@
 
 Words repeat, so a worker encodes the words of many texts once and remembers those that came back lately.
 That gives the ids of encoding whole texts because the tokenizers used here never join text across white
-space: a text may be cut before a single space.  A text with white space before a space is encoded whole.
+space, nor ASCII letters and digits with the punctuation after them: a text may be cut before a single space and
+before the punctuation at the end of a word.  A text with white space before a space is encoded whole.
 """
 
 from __future__ import annotations
@@ -18,43 +19,35 @@ import pyarrow.compute as pc
 
 # White space followed by a space; RE2 knows ASCII white space only, so the rest is listed.
 SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-_RECENT_WORDS = 60_000
+# The punctuation at the end of a word, after a letter or digit.
+_TAIL = r"([A-Za-z0-9])[!-/:-@\[-`{-~]+$"
+_RECENT_WORDS = 150_000
 _TEXTS_AT_ONCE, _ENCODED_AT_ONCE = 2_000, 1_000
 
 
 class RecentWords:
     """What was worked out for the words of late, in bounded memory.
 
-    A word is kept from the second time it is asked for; until then only its hash is.  Once ``size`` words or
-    ``4 * size`` hashes are held, those not asked for since the last time that happened are forgotten.
+    Once ``size`` words are held, those not asked for since the last time that happened are forgotten.
     """
 
     def __init__(self, size: int = _RECENT_WORDS):
         self.size = size
-        self.recent: dict[str, object] = {}
-        self.older: dict[str, object] = {}
-        self.once: set[int] = set()
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def look_up(self, words: list[str], work_out: Callable[[list[str]], list]) -> list:
+    def look_up(self, words: list[str], work_out: Callable[[list[str]], list[bytes]]) -> list[bytes]:
         """The value of each of ``words``, which are all different; ``work_out`` makes those of new ones."""
         found = [*map(self.recent.get, words)]
         missing = [k for k, value in enumerate(found) if value is None]
-        new = []
         for k in missing:
-            if (value := self.older.get(words[k])) is None:
-                new.append(k)
-            else:
-                self.recent[words[k]] = found[k] = value
+            found[k] = self.older.get(words[k])
+        new = [k for k in missing if found[k] is None]
         for k, value in zip(new, work_out([words[k] for k in new])):
             found[k] = value
-            if (key := hash(words[k])) in self.once:
-                self.recent[words[k]] = value
-            else:
-                self.once.add(key)
         if len(self.recent) >= self.size:
             self.recent, self.older = {}, self.recent
-        if len(self.once) >= 4 * self.size:
-            self.once = set()
+        self.recent.update((words[k], found[k]) for k in missing)
         return found
 
 
@@ -76,9 +69,19 @@ class WordEncoder:
             ids += [array("I", e.ids).tobytes() for e in encoded]
         return ids
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _words(self, words: pa.Array) -> list[bytes]:
         """The ids of each word with a space in front."""
-        return self.words.look_up(words, lambda new: self._ids([f" {w}" for w in new]))
+        stems = pc.replace_substring_regex(words, _TAIL, r"\1")
+        left = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()  # bytes of ASCII, so characters too
+        stems = stems.dictionary_encode()
+        known = self.words.look_up(stems.dictionary.to_pylist(), lambda new: self._ids([f" {w}" for w in new]))
+        ids = [known[k] for k in stems.indices.to_numpy()]
+        cut = np.flatnonzero(left)
+        tails = pa.array([w[-n:] for w, n in zip(pc.take(words, pa.array(cut)).to_pylist(), left[cut])], pa.string()).dictionary_encode()
+        tail_ids = self._ids(tails.dictionary.to_pylist())
+        for k, tail in zip(cut, tails.indices.to_numpy()):
+            ids[k] += tail_ids[tail]
+        return ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a NULL text has none."""
@@ -95,7 +98,7 @@ class WordEncoder:
         first = pc.take(words.dictionary, pa.array(codes[lead])).dictionary_encode()
         codes = codes.copy()
         codes[lead] = first.indices.to_numpy() + len(words.dictionary)
-        ids = self._words(words.dictionary.to_pylist()) + self._ids(first.dictionary.to_pylist())
+        ids = self._words(words.dictionary) + self._ids(first.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32)
         long_texts = iter(self._ids(pc.filter(texts, pa.array(whole)).to_pylist()))
