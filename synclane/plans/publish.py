@@ -48,8 +48,10 @@ def keyed_records(rows: DataFrame, contract: Contract, key: str = "item_id", lim
 
 
 def publish_keyed(rows: DataFrame, contract: Contract, sink: TopicSink, limit: int | None = None) -> Published:
-    """Publish keyed rows (NULL fields left out) and count the records each group gets."""
+    """Publish keyed rows (NULL fields left out) and count the records each group gets.  Without any, nothing is written."""
     records = keyed_records(rows, contract, limit=limit)
+    if require_key(rows).select("item_id").isEmpty():
+        return Published(records, {"sent": 0, "item_group": 0, "manual_item_group": 0})
     summary = publish(records, sink, metrics=[
         F.count_if(F.col("route_group") == FIRST_GROUP).alias("item_group"),
         F.count_if(F.col("route_group") == SECOND_GROUP).alias("manual_item_group")])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from synclane.contract import ENVELOPE_SCHEMA, ITEM_CONTRACT
 from synclane.operators.clean import refused_columns
 from synclane.operators.records import decode_records
-from synclane.plans.batches import halts, merge_batches, number_batches
+from synclane.plans.batches import halts, merge_batches, merge_bounded_batches, number_batches
 from synclane.plans.changes import changed_columns, overwritten_updates, undeclared_fields
 from synclane.plans.families import trace_to_top
-from synclane.sinks.tables import KeyedTable
+from synclane.plans.publish import publish_keyed
+from synclane.sinks import KeyedTable, TopicSink
 
 
 def at(day: int) -> dt.datetime:
@@ -88,3 +89,17 @@ def test_batches_merge_once_and_go_on_after_a_restart(spark, tmp_path):
         merge_batches(decoded, target, ITEM_CONTRACT, f"{tmp_path}/reports", "2026-11-01 00:00:00")
         assert report() == [(1, 2, 1, 1, 0, 1), (2, 2, 0, 1, 1, 2)]
         assert {(r["item_id"], r["status"]) for r in target.read().where("item_id = 'A'").collect()} == {("A", "2")}
+
+
+def test_an_empty_log_has_no_batches_and_an_empty_table_publishes_nothing(spark, tmp_path):
+    rules = [(f.name, i, f.wire_name, f.spark_type, None, False, None, None) for i, f in enumerate(ITEM_CONTRACT.fields, 1)]
+    item = spark.createDataFrame([], ITEM_CONTRACT.schema())
+    tables = {"item_messages": log_of(spark, (0, 1, "{}", 1)).limit(0), "item_sink": item, "item_source": item,
+              "field_rules": spark.createDataFrame(rules, "column_name string, ordinal int, wire_name string, spark_type string, "
+                                                          "max_length int, exact_length boolean, default_value string, default_kind string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert merge_bounded_batches(spark, str(tmp_path)).collect() == []
+    sink = TopicSink("t", f"{tmp_path}/topic")
+    assert publish_keyed(item, ITEM_CONTRACT, sink).summary == {"sent": 0, "item_group": 0, "manual_item_group": 0}
+    assert not (tmp_path / "topic").exists()
