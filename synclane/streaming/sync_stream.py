@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.contract import Contract
-from synclane.operators.merge import highest_per_partition
-from synclane.operators.records import decode_records
-from synclane.plans.sync import change_candidates, mergeable_changes
+from synclane.plans.sync import mergeable_changes
 from synclane.sinks.tables import KeyedTable
 from synclane.sources.topic import LogSource, read_topic_stream
 
@@ -47,19 +45,15 @@ def sync_stream(spark: SparkSession, source: LogSource, target: KeyedTable, cont
     return query
 
 
-def sync_in_cuts(log: DataFrame, target: KeyedTable, contract: Contract, bounds: list, staged: str,
+def sync_in_cuts(log: DataFrame, target: KeyedTable, contract: Contract, bounds: list,
                  as_of: dt.datetime | str | None = None) -> DataFrame:
     """Apply the log in successive time cuts, each merged onto what the one before left.
 
     ``bounds`` are increasing record times; cut ``i`` holds records with
-    ``bounds[i] <= timestamp < bounds[i + 1]`` (the last cut includes its upper bound).  The log is decoded once, into a
-    table at ``staged`` with a folder for each cut.
+    ``bounds[i] <= timestamp < bounds[i + 1]`` (the last cut includes its upper bound).
     """
-    cut = sum(((F.col("timestamp") >= b).cast("int") for b in bounds[1:-1]), F.lit(0))
-    decoded = decode_records(log.where(F.col("timestamp").between(bounds[0], bounds[-1])), contract)
-    changes = change_candidates(decoded, contract, as_of).withColumn("_cut", cut)
-    highest_per_partition(changes, [*contract.key, "_cut"]).write.partitionBy("_cut").parquet(staged)
-    changes = log.sparkSession.read.parquet(staged)
     for i in range(len(bounds) - 1):
-        target.merge(changes.where(F.col("_cut") == i))
+        lo, hi = bounds[i], bounds[i + 1]
+        upper = (F.col("timestamp") <= hi) if i == len(bounds) - 2 else (F.col("timestamp") < hi)
+        target.merge(mergeable_changes(log.where((F.col("timestamp") >= lo) & upper), contract, as_of))
     return target.read()
