@@ -27,6 +27,23 @@ def index_in_order(df: DataFrame, key: str, position: str = "position", total: s
     scratch_root(df.sparkSession)
     tagged = df.select(key).repartitionByRange(n, F.col(key)).sortWithinPartitions(key).select(
         key, F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_mid")).checkpoint()
+    places = _placed(tagged, position, total).select(key, position, *([total] if total else []))
+    return df.join(places, key).select(*df.columns, *places.columns[1:])
+
+
+def number_rows(df: DataFrame, position: str = "position") -> DataFrame:
+    """Add a unique 0-based ``position`` without gaps, in no set order.
+
+    The rows are written where they are, and each task's rows get the numbers after those of the tasks before it, so
+    nothing is sorted or shuffled.
+    """
+    scratch_root(df.sparkSession)
+    tagged = df.select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_mid")).checkpoint()
+    return _placed(tagged, position).select(*df.columns, position)
+
+
+def _placed(tagged: DataFrame, position: str, total: str | None = None) -> DataFrame:
+    """Number written rows by the task (``_task``) that wrote them and their place in it (``_mid``)."""
     sizes = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     # One row per task: a window over it is cheap and its size is bounded by the task count.
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,9 +52,8 @@ def index_in_order(df: DataFrame, key: str, position: str = "position", total: s
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"))
     local = F.col("_mid") - F.shiftleft(F.col("_task").cast("long"), 33)
-    places = tagged.join(F.broadcast(starts), "_task").select(
-        key, (F.col("_start") + local).alias(position), *([F.col("_total").alias(total)] if total else []))
-    return df.join(places, key).select(*df.columns, *places.columns[1:])
+    return tagged.join(F.broadcast(starts), "_task").select(
+        "*", (F.col("_start") + local).alias(position), *([F.col("_total").alias(total)] if total else []))
 
 
 def route_group(position: Column, total: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Counting, paging and ordered export of the item table, and the re-runnable seed load."""
+"""Counting, paging, ordered export and parallel import of the item table, and the re-runnable seed load."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from synclane.operators.clean import require_key
 from synclane.operators.merge import replace_where
-from synclane.operators.ordering import first_n, index_in_order, last_page, page, page_index, page_info
+from synclane.operators.ordering import first_n, last_page, page, page_index, page_info
 from synclane.plans.catalog import ItemTables
 from synclane.session import new_scratch
+from synclane.sinks.export import export_in_order, read_export
+from synclane.sources.ranges import key_ranges, scan_ranges
 
 PAGE_SIZE = 15
 FIRST_BATCH = 100
+READERS = 16
 SEED_PREFIX_PREDICATE = "item_id LIKE 'DEMO-%'"
 
 COUNT_ITEMS_SQL = "SELECT count(*) AS total FROM item_source"
@@ -66,21 +69,28 @@ def first_hundred_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_n(require_key(ItemTables(spark, base_dir).source()), "item_id", FIRST_BATCH)
 
 
-def ordered_export(df: DataFrame, key: str, path: str) -> DataFrame:
-    """Write every keyed row in ascending key order with its position; return what was written.
+def export_items_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole item table exported in key order: the exported rows with their positions."""
+    t = ItemTables(spark, base_dir)
+    path = new_scratch(spark, "export")
+    export_in_order(t.source(), "item_id", path)
+    return read_export(spark, path)
 
-    The write is range partitioned on the key, so file ``part-00000`` holds the smallest keys and
-    each file is sorted.
-    """
-    indexed = index_in_order(require_key(df, [key]), key)
-    indexed.orderBy("position").write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).orderBy("position")
 
+def import_items_by_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item table loaded through sixteen readers, each with its own query for a range of keys: what each one loaded.
 
-def export_items_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole item table exported in key order."""
-    t = ItemTables(spark, base_dir)
-    return ordered_export(t.source(), "item_id", new_scratch(spark, "export"))
+    The folder's table stands for the database's and answers the readers' conditions as that would;
+    :func:`synclane.sources.ranges.scan_jdbc_by_range` sends them to a database.
+    """
+    table = ItemTables(spark, base_dir).source()
+    ranges = key_ranges(table, "item_id", READERS)
+    path = f"{new_scratch(spark, 'imported')}/rows"
+    scan_ranges(table.where, ranges, "item_id").write.partitionBy("range_no").parquet(path)
+    loaded = spark.read.parquet(path).groupBy("range_no").agg(F.count("*").alias("items"))
+    planned = spark.createDataFrame([(r.number, r.from_key, r.to_key, r.condition("item_id")) for r in ranges],
+                                    "range_no int, from_key string, to_key string, condition string")
+    return planned.join(loaded, "range_no").select("range_no", "from_key", "to_key", "items", "condition")
 
 
 def reload_seed_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from synclane.contract import ENVELOPE_SCHEMA, Contract
 from synclane.functions.values import differing_columns
 from synclane.operators.clean import normalize_source, require_key
-from synclane.operators.ordering import FIRST_GROUP, SECOND_GROUP, first_n, route_group, route_key, split_halves
+from synclane.operators.ordering import FIRST_GROUP, SECOND_GROUP, first_n, number_rows, route_group, route_key, split_halves
 from synclane.operators.records import decode_records, encode_records
 from synclane.plans.catalog import ITEM_TOPIC, ItemTables
 from synclane.plans.reconcile import reconcile
@@ -114,10 +114,14 @@ def publish_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_records(rows: DataFrame, contract: Contract, limit: int | None = None) -> DataFrame:
-    """Normalised rows in key order as unkeyed records with every field written."""
-    ordered = first_n(rows.where(F.col("item_id").isNotNull()), "item_id", limit)
-    normal = normalize_source(ordered, contract)
-    return encode_records(normal, contract, keep_nulls=True).select("position", "item_id", "value")
+    """Normalised rows as unkeyed records with every field written: all of them, in no set order, or the ``limit`` with the
+    smallest keys."""
+    keyed = require_key(rows)
+    normal = normalize_source(keyed if limit is None else first_n(keyed, "item_id", limit), contract)
+    records = encode_records(normal, contract, keep_nulls=True)
+    if limit is None:
+        records = number_rows(records.select("item_id", "value"))
+    return records.select("position", "item_id", "value")
 
 
 def publish_snapshot(rows: DataFrame, contract: Contract, sink: TopicSink, limit: int | None = None) -> Published:

@@ -37,10 +37,12 @@ def tail_topic(spark: SparkSession, source: LogSource, contract: Contract, out_p
     return _written(spark, out_path, contract)
 
 
-def _written(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
+def _written(spark: SparkSession, path: str, contract: Contract, *folders: str) -> DataFrame:
+    """What a tail has written so far; ``folders`` are the columns its folders are named for."""
+    schema = ", ".join([_tail_schema(contract), *folders])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], _tail_schema(contract))
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _tail_schema(contract: Contract) -> str:
@@ -53,23 +55,26 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
     """Tail until ``limit`` decodable records have been written, then stop the query.
 
     Within a micro-batch the records taken are the first by (offset, topic, partition); zero or a
-    negative limit means no limit.
+    negative limit means no limit.  What earlier micro-batches wrote counts too, so a tail that was stopped before its
+    limit goes on from there when it is started again with the same folders.
     """
     if limit <= 0:
         return tail_topic(spark, source, contract, out_path, checkpoint, max_files_per_trigger=max_files_per_trigger)
-    seen = {"n": 0}
     reached = threading.Event()
 
+    def taken_before(batch_id: int) -> int:
+        """Records of earlier micro-batches; a replayed one is written anew."""
+        return _written(spark, out_path, contract, "batch long").where(F.col("batch") < batch_id).count()
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        room = limit - seen["n"]
+        room = limit - taken_before(batch_id)
         if room <= 0:
             reached.set()
             return
         records = accepted_only(decode_records(batch, contract)).select(*_tail_columns(contract))
         taken = records.orderBy("offset", "topic", "partition").limit(room)
         taken.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
-        seen["n"] += spark.read.parquet(f"{out_path}/batch={batch_id:012d}").count()
-        if seen["n"] >= limit:
+        if taken_before(batch_id + 1) >= limit:
             reached.set()
 
     stream = read_topic_stream(spark, source, max_files_per_trigger)
@@ -79,5 +84,4 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
         query.awaitTermination(0.5)
     if query.isActive:
         query.stop()
-    written = _written(spark, out_path, contract)
-    return written.drop("batch") if "batch" in written.columns else written
+    return _written(spark, out_path, contract, "batch long").drop("batch")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from synclane.contract import ITEM_CONTRACT
 from synclane.sinks.jdbc import merge_into_jdbc, merge_statement
 from synclane.sinks.tables import KeyedTable
+from synclane.sources.ranges import KeyRange, key_ranges, scan_ranges
 from synclane.sources.topic import LogSource, kafka_options
 from synclane.streaming.sync_stream import sync_stream
 
@@ -76,3 +77,34 @@ def test_stream_ends_in_a_database(spark, tmp_path):
     assert (database.rows, database.merges) == ({"A": "3", "B": "4", "C": "5"}, 2)
     sync(database, checkpoint="new")  # the whole log again
     assert database.rows == {"A": "3", "B": "4", "C": "5"}
+
+
+@pytest.mark.parametrize("count", [0, 1, 5, 16, 1000])
+def test_key_ranges_hold_every_row_once(spark, count):
+    """Keys with quotes, backslashes, blanks and letters of other scripts, made up for the test."""
+    keys = ["O'Neil", "a\\b", "a\\'", "", " ", "é", "日本", "𝒳", 'q"q', "a%", "A", "a", "a ", "--", ";", "\\"]
+    keys = (keys + [f"item {i * 7919 % 1000:04d}" for i in range(1000)])[:count]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)] * (count == 5), "item_id string")
+    ranges = key_ranges(df, "item_id", 16)
+    assert len(ranges) == max(1, min(16, count))
+    assert (ranges[0].from_key, ranges[-1].to_key) == (None, None)
+    assert all(a.to_key == b.from_key for a, b in zip(ranges, ranges[1:]))
+    rows = scan_ranges(df.where, ranges, "item_id").collect()
+    assert sorted(r["item_id"] or "" for r in rows) == sorted(r["item_id"] or "" for r in df.collect())
+    for r in ranges:
+        own = [row["item_id"] for row in rows if row["range_no"] == r.number and row["item_id"] is not None]
+        assert all((r.from_key is None or k >= r.from_key) and (r.to_key is None or k < r.to_key) for k in own)
+        assert count == 0 or 0 < len(own) <= 2 * -(-count // 16)
+
+
+def test_range_conditions_of_databases():
+    middle = KeyRange(2, "a\\'b", "日本")
+    assert middle.condition("item_id", "postgresql") == (
+        "\"item_id\" COLLATE \"C\" >= 'a\\''b' AND \"item_id\" COLLATE \"C\" < '日本'")
+    assert middle.condition("item_id", "sqlserver") == (
+        "[item_id] COLLATE Latin1_General_100_BIN2 >= N'a\\''b' AND [item_id] COLLATE Latin1_General_100_BIN2 < N'日本'")
+    compared = "CAST(CONVERT(`item_id` USING utf8mb4) AS BINARY)"
+    assert middle.condition("item_id", "mysql") == f"{compared} >= 'a\\\\''b' AND {compared} < '日本'"
+    assert KeyRange(1, None, "b").condition("item_id", "mysql") == f"({compared} < 'b' OR item_id IS NULL)"
+    with pytest.raises(ValueError):
+        middle.condition("item_id", "other")

@@ -8,6 +8,7 @@ from synclane.plans.catalog import ItemTables
 from synclane.session import new_scratch
 from synclane.sources.topic import LogSource
 from synclane.streaming.drain import drain_topic
+from synclane.streaming.tail import take_stream
 
 
 def test_unknown_group_is_refused(spark, sf001):
@@ -62,3 +63,22 @@ def test_files_out_of_order_are_read_once_also_without_the_checkpoint(spark, tmp
     assert drain("two") == [(0, 1)]
     read = sorted(r["kafka_offset"] for r in spark.read.parquet(f"{tmp_path}/history").collect())
     assert read == [7, 8, 9, 10, 40_000, 40_002, 40_003, 70_001]
+
+
+def test_a_stopped_tail_goes_on_to_its_limit(spark, tmp_path):
+    def arrive(*offsets):
+        df = spark.createDataFrame([(None, bytearray(b'{"itemId":"A"}' if o % 10 else b"?"), "t", 0, o) for o in offsets],
+                                   "key binary, value binary, topic string, partition int, offset long")
+        df.coalesce(1).withColumn("timestamp", F.timestamp_seconds("offset")).write.mode("append").parquet(f"{tmp_path}/log")
+
+    def tail():
+        taken = take_stream(spark, LogSource(f"{tmp_path}/log"), ITEM_CONTRACT, 50, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        return sorted(r["offset"] for r in taken.select("offset").collect())
+
+    readable = [o for o in range(1, 200) if o % 10]
+    arrive(*range(1, 34))
+    assert tail() == readable[:30]
+    arrive(*range(34, 100))
+    assert tail() == readable[:50]
+    arrive(*range(100, 120))
+    assert tail() == readable[:50]
