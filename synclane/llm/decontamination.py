@@ -215,16 +215,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     """One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside exact matches), ``items`` (ids of
     the items with exact matches) and ``near_items`` (of those with proximity matches).
 
-    Repeated documents and ids are judged row by row; items with one id count as one.
+    Repeated documents and ids are judged row by row; items with one id count as one, and so do those without an id,
+    which the lists hold as NULL.
     """
     index = build_index(docs, doc_id, text)
     matches = written(search(index, items, window, slop), "matches")
     exact = matches.where("kind = 'phrase'")
     hit = (exact.select("segment", "doc", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("word"))
            .distinct().groupBy("segment", "doc").agg(F.count("*").alias("n_hit")))
-    named = matches.groupBy("segment", "doc").agg(
-        F.collect_set(F.when(F.col("kind") == "phrase", F.col("item_id"))).alias("items"),
-        F.collect_set(F.when(F.col("kind") == "proximity", F.col("item_id"))).alias("near_items"))
+    # A set of bare ids would leave out NULL.
+    ids = lambda kind: F.transform(F.collect_set(F.when(F.col("kind") == kind, F.struct("item_id"))), lambda i: i["item_id"])
+    named = matches.groupBy("segment", "doc").agg(ids("phrase").alias("items"), ids("proximity").alias("near_items"))
     listed = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("doc", "one")).select(
         "segment", "doc", F.col("one.doc_ids").alias("doc_id"), F.col("one.n_words").cast("long").alias("n_words"))
     none = F.array().cast(named.schema["items"].dataType)

@@ -25,8 +25,9 @@ from synclane.llm.tables import read_table
 #: Piece probabilities are fitted on this many documents of each language at most.
 SAMPLE_PER_LANGUAGE = 300
 ROUNDS = 3
-#: Longer pieces are not used, and longer words are learned and scored in stretches of this many characters.
-LONGEST_PIECE, LONGEST_WORD = 12, 24
+#: Longer words are learned in parts of this many characters.  They are scored whole: the forward pass goes on from part to
+#: part, and its sums are rescaled in between.
+LONGEST_WORD = 24
 #: The share of probability for characters and pieces not seen in a language.
 UNSEEN = 1e-6
 UNKNOWN = "und"
@@ -40,7 +41,7 @@ def vocabulary(path: str) -> dict[str, int]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return {p: i for i, p in enumerate((p for p in pieces if len(p) <= LONGEST_PIECE), 1)}
+    return {p: i for i, p in enumerate(pieces, 1)}
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -50,6 +51,11 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return np.repeat(np.arange(len(texts)), np.diff(np.asarray(cut.offsets))), words.indices.to_numpy(), words.dictionary.to_pylist()
 
 
+def has_letter(word: str) -> bool:
+    """Whether a word is more than marks, such as those that some emoji end with."""
+    return any(c.isalpha() for c in word)
+
+
 def stretches(word: str) -> list[str]:
     """The word in parts of LONGEST_WORD characters; an empty word is one part."""
     return [word[a:a + LONGEST_WORD] for a in range(0, max(1, len(word)), LONGEST_WORD)]
@@ -62,15 +68,20 @@ class Model:
     probability: np.ndarray  # piece by language
     known: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def cuts(self, words: list[str]) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
-        """For each end and length of a piece the words that have one there and the pieces; and the words' lengths."""
+    def __post_init__(self) -> None:
+        self.reach = max(map(len, self.pieces), default=1)
+
+    def cuts(self, words: list[str], done: int = 0) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+        """For each end and start of a piece the words that have one there and the pieces; and the words' lengths.
+
+        Pieces that end in the first ``done`` characters are left out.
+        """
         found = defaultdict(lambda: ([], []))
         sizes = np.zeros(len(words), np.int64)
         for k, word in enumerate(words):
-            word = _WORD_START + word
             sizes[k] = len(word)
-            for end in range(1, len(word) + 1):
-                for start in range(max(0, end - LONGEST_PIECE), end):
+            for end in range(done + 1, len(word) + 1):
+                for start in range(max(0, end - self.reach), end):
                     piece = self.pieces.get(word[start:end])
                     if piece is None and end - start == 1:
                         piece = 0
@@ -80,28 +91,50 @@ class Model:
                         which.append(piece)
         return [(end, start, np.array(at), np.array(which)) for (end, start), (at, which) in sorted(found.items())], sizes
 
-    def forward(self, cuts: list, n: int, longest: int) -> np.ndarray:
-        """Probability of the first characters of each word, by their number and by language."""
+    def forward(self, cuts: list, n: int, longest: int, before: np.ndarray | None = None) -> np.ndarray:
+        """Probability of the first characters of each word, by their number and by language.  ``before`` holds those
+        already known, from the first character on."""
         sums = np.zeros((longest + 1, n, len(self.languages)))
-        sums[0] = 1
+        if before is None:
+            sums[0] = 1
+        else:
+            sums[1:len(before) + 1] = before
         for end, start, at, which in cuts:
             sums[end, at] += sums[start, at] * self.probability[which]
         return sums
 
+    def _sum_all_cuts(self, words: list[str]) -> np.ndarray:
+        """log P(word) by language, over all ways to cut each word into pieces."""
+        logs = np.zeros((len(words), len(self.languages)))
+        sizes = np.array([len(w) for w in words])
+        short = np.flatnonzero(sizes <= LONGEST_WORD + 1)
+        if len(short):
+            cuts, ends = self.cuts([words[k] for k in short])
+            logs[short] = np.log(self.forward(cuts, len(short), ends.max())[ends, np.arange(len(short))])
+        # Of the part before, a long word needs the last characters that a piece can reach back to.
+        rest = np.flatnonzero(sizes > LONGEST_WORD + 1)
+        before = np.zeros((self.reach, len(rest), len(self.languages)))
+        before[-1:] = 1
+        start = 0
+        while len(rest):
+            parts = [" " * max(0, self.reach - start) + words[k][max(0, start - self.reach):start + LONGEST_WORD] for k in rest]
+            cuts, ends = self.cuts(parts, self.reach)
+            sums = self.forward(cuts, len(rest), ends.max(), before)
+            last = sums[ends, np.arange(len(rest))]
+            logs[rest] += np.log(last)
+            start += LONGEST_WORD
+            more = sizes[rest] > start
+            before = (sums[-self.reach:] / last)[:, more]
+            rest = rest[more]
+        return logs.astype(np.float32)
+
     def log_likelihood(self, words: list[str]) -> np.ndarray:
         """log P(word) by language."""
         new = [w for w in words if w not in self.known]
         fresh = {}
         for i in range(0, len(new), _WORDS_AT_ONCE):
             some = new[i:i + _WORDS_AT_ONCE]
-            cut = [stretches(w) for w in some]
-            parts = [part for of_word in cut for part in of_word]
-            of = np.repeat(np.arange(len(some)), [len(of_word) for of_word in cut])
-            cuts, sizes = self.cuts(parts)
-            logs = np.log(self.forward(cuts, len(parts), sizes.max())[sizes, np.arange(len(parts))])
-            whole = np.zeros((len(some), len(self.languages)), np.float32)
-            np.add.at(whole, of, logs)
-            fresh.update(zip(some, whole))
+            fresh.update(zip(some, self._sum_all_cuts([_WORD_START + w for w in some])))
         found = np.array([fresh[w] if w in fresh else self.known[w] for w in words]).reshape(len(words), len(self.languages))
         for word in new[:max(0, _REMEMBERED_WORDS - len(self.known))]:
             self.known[word] = fresh[word]
@@ -114,9 +147,10 @@ class Model:
             part = texts.slice(i, _TEXTS_AT_ONCE)
             of, word, words = words_of(part)
             logs = self.log_likelihood(words)
-            logs[[k for k, w in enumerate(words) if not w]] = 0
+            worded = np.array([has_letter(w) for w in words], bool)
+            logs[~worded] = 0
             total = np.stack([np.bincount(of, weights=column[word], minlength=len(part)) for column in logs.T], axis=1)
-            letters = np.bincount(of, weights=np.array([bool(w) for w in words])[word], minlength=len(part)) > 0
+            letters = np.bincount(of, weights=worded[word], minlength=len(part)) > 0
             share = np.exp(total - total.max(axis=1, keepdims=True))
             share /= share.sum(axis=1, keepdims=True)
             names += [self.languages[k] if some else UNKNOWN for k, some in zip(share.argmax(axis=1), letters)]
@@ -127,12 +161,12 @@ class Model:
 def fit(counts: dict[str, dict[str, int]], pieces: dict[str, int]) -> Model:
     """Fit piece probabilities on how often each language has each word."""
     languages = sorted(counts)
-    words = sorted({part for of in counts.values() for w in of if w for part in stretches(w)})
+    words = sorted({part for of in counts.values() for w in of if has_letter(w) for part in stretches(w)})
     number = {w: k for k, w in enumerate(words)}
     often = np.zeros((len(words), len(languages)))
     for k, language in enumerate(languages):
         for word, n in counts[language].items():
-            if word:
+            if has_letter(word):
                 for part in stretches(word):
                     often[number[part], k] += n
     model = Model(pieces, languages, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
@@ -140,7 +174,7 @@ def fit(counts: dict[str, dict[str, int]], pieces: dict[str, int]) -> Model:
         expected = np.zeros_like(model.probability)
         for i in range(0, len(words), _WORDS_AT_ONCE):
             some = words[i:i + _WORDS_AT_ONCE]
-            cuts, sizes = model.cuts(some)
+            cuts, sizes = model.cuts([_WORD_START + w for w in some])
             ahead = model.forward(cuts, len(some), sizes.max())
             back = np.zeros_like(ahead)
             back[sizes, np.arange(len(some))] = often[i:i + len(some)] / ahead[sizes, np.arange(len(some))]

@@ -24,6 +24,8 @@ SAMPLES = 32
 #: The order of documents is cut into this many stretches of about equal numbers of rows at most.
 STRETCHES = 2_048
 _BOUNDS_A_GROUP = 45
+#: What the pattern for white space matches.
+_BLANKS = " \t\n\x0b\f\r"
 
 
 def _sample(i: int) -> Column:
@@ -44,10 +46,10 @@ def _sample(i: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys``, which tell the rows apart, and ``fingerprint``: SAMPLES numbers of 32 bits.
 
-    Words are what white space separates, in lower case.  Equal texts have equal fingerprints; texts without words
-    are alike, and so are NULL ones.  If ``texts`` is already partitioned by one of ``keys``, nothing is shuffled.
+    Words are what white space separates, in lower case; white space around the text changes nothing.  Equal texts have
+    equal fingerprints; texts without words are alike, and so are NULL ones.  If ``texts`` is already partitioned by one of ``keys``, nothing is shuffled.
     """
-    words = texts.select(*keys, F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")).alias("word"))
+    words = texts.select(*keys, F.explode(F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(_BLANKS)), r"\s+")).alias("word"))
     weights = words.select(*keys, F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(
         F.ln(F.count("*").cast("double")).alias("log_n"))
     least = weights.groupBy(*keys).agg(*(_sample(i).alias(f"s{i}") for i in range(SAMPLES)))

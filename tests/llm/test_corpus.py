@@ -306,3 +306,41 @@ def test_language_learns_from_all_of_a_long_word():
     same = "x" * language.LONGEST_WORD
     model = language.fit({"aa": {same + "ab" * 20: 5}, "bb": {same + "cd" * 20: 5}}, {c: i for i, c in enumerate("xabcd", 1)})
     assert model.predict(pa.array(["abab", "cdcd"]))[0] == ["aa", "bb"] and model.probability[2, 0] > 0.2 > model.probability[2, 1]
+
+
+def test_language_sums_all_cuts_of_words_of_any_length():
+    pick = random.Random(8)
+    pieces = {p: i for i, p in enumerate(["▁", "▁a", "a", "b", "ab", "ba", "aba", "b" * 16, "ab" * 15], 1)}
+    chance = np.array([[pick.random() / 9 + 1e-9 for _ in range(2)] for _ in range(len(pieces) + 1)])
+    model = language.Model(pieces, ["aa", "bb"], chance)
+    words = ["a", "", "ab" * 40, "b" * 100, "x", *("".join(pick.choice("aaabbbx") for _ in range(n)) for n in range(1, 90))]
+    for word, found in zip(words, model.log_likelihood(words)):
+        text, sums = "▁" + word, [np.ones(2)]
+        for end in range(1, len(text) + 1):
+            cuts = [(start, pieces.get(text[start:end], 0 if end - start == 1 else None)) for start in range(end)]
+            sums.append(sum(sums[start] * chance[piece] for start, piece in cuts if piece is not None))
+        assert np.allclose(found, np.log(sums[-1]), rtol=1e-5)
+    assert np.isfinite(model.log_likelihood(["x" * 20_000])).all()
+
+
+def test_marks_alone_are_no_letters():
+    model = language.fit({"aa": {"ab": 5, "️": 9}, "bb": {"cd": 5}}, {c: i for i, c in enumerate("abcd", 1)})
+    names, scores = model.predict(pa.array(["❤️ 12", "❤️ ab", "́", None, ""]))
+    assert names == ["und", "aa", "und", "und", "und"] and scores[[0, 2, 3, 4]].max() == 0
+
+
+def test_white_space_around_a_text_changes_no_fingerprint(spark):
+    texts = ["", " ", "\n\t", None, "a b", " a  b ", "\r\na\tB\f"]
+    rows = weighted_fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "i long, text string"), ["i"]).collect()
+    found = {r["i"]: tuple(r["fingerprint"]) for r in rows}
+    assert len(found) == len(texts) and len({found[i] for i in range(4)}) == len({found[i] for i in range(4, 7)}) == 1
+    assert found[0] != found[4]
+
+
+def test_benchmark_items_without_an_id_count(spark):
+    phrase = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, f"so {phrase} it"), (2, "none of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, phrase), ("x", phrase), (None, "none of that")], "item_id string, text string")
+    found = {r["doc_id"]: r for r in decontamination.contamination(docs, items).collect()}
+    assert sorted(found[1]["items"], key=str) == [None, "x"] and found[1]["n_hit"] == 10
+    assert found[2]["items"] == [] and found[2]["n_hit"] == 0
