@@ -37,12 +37,10 @@ def tail_topic(spark: SparkSession, source: LogSource, contract: Contract, out_p
     return _written(spark, out_path, contract)
 
 
-def _written(spark: SparkSession, path: str, contract: Contract, *folders: str) -> DataFrame:
-    """What a tail has written so far; ``folders`` are the columns its folders are named for."""
-    schema = ", ".join([_tail_schema(contract), *folders])
+def _written(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], _tail_schema(contract))
+    return spark.read.parquet(path)
 
 
 def _tail_schema(contract: Contract) -> str:
@@ -64,7 +62,9 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
 
     def taken_before(batch_id: int) -> int:
         """Records of earlier micro-batches; a replayed one is written anew."""
-        return _written(spark, out_path, contract, "batch long").where(F.col("batch") < batch_id).count()
+        if not path_exists(spark, out_path):
+            return 0
+        return spark.read.schema("offset long, batch long").parquet(out_path).where(F.col("batch") < batch_id).count()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         room = limit - taken_before(batch_id)
@@ -84,4 +84,4 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
         query.awaitTermination(0.5)
     if query.isActive:
         query.stop()
-    return _written(spark, out_path, contract, "batch long").drop("batch")
+    return _written(spark, out_path, contract).drop("batch")

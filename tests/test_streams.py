@@ -67,7 +67,7 @@ def test_files_out_of_order_are_read_once_also_without_the_checkpoint(spark, tmp
 
 def test_a_stopped_tail_goes_on_to_its_limit(spark, tmp_path):
     def arrive(*offsets):
-        df = spark.createDataFrame([(None, bytearray(b'{"itemId":"A"}' if o % 10 else b"?"), "t", 0, o) for o in offsets],
+        df = spark.createDataFrame([(None, bytearray(b'{"itemId":"A","packQty":1.5}' if o % 10 else b"?"), "t", 0, o) for o in offsets],
                                    "key binary, value binary, topic string, partition int, offset long")
         df.coalesce(1).withColumn("timestamp", F.timestamp_seconds("offset")).write.mode("append").parquet(f"{tmp_path}/log")
 
