@@ -12,6 +12,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 # White space followed by a space; RE2 knows ASCII white space only, so the rest is listed.
 SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 # The punctuation at the end of a word, after a letter or digit.
-_TAIL = r"([A-Za-z0-9])[!-/:-@\[-`{-~]+$"
+_TAIL = r"([A-Za-z0-9])([!-/:-@\[-`{-~]+)$"
+_LETTERS = r"^\p{L}+$"
 _RECENT_WORDS = 150_000
 _TEXTS_AT_ONCE, _ENCODED_AT_ONCE = 2_000, 1_000
 
@@ -61,6 +63,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = RecentWords()
+        capitals = " ".join(ascii_uppercase)
+        self.folds_case = self._ids([capitals]) == self._ids([capitals.lower()])
+        # Tokens that only stand at the start of a word, or only at its end, tell joined words apart.
+        tokens = self.tokenizer.get_vocab()
+        self.at_end = any(t.endswith("</w>") for t in tokens)
+        self.edges = np.zeros(max(tokens.values()) + 1, bool)
+        self.edges[[i for t, i in tokens.items() if (t.endswith("</w>") if self.at_end else t.startswith("\u0120"))]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = []
@@ -69,17 +78,37 @@ class WordEncoder:
             ids += [array("I", e.ids).tobytes() for e in encoded]
         return ids
 
+    def _new_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space in front.  Words of letters are encoded together, which takes half the time."""
+        letters = pc.match_substring_regex(pa.array(words, pa.string()), _LETTERS).to_numpy(zero_copy_only=False)
+        ids: list[bytes] = [b""] * len(words)
+        joined, single = np.flatnonzero(letters).tolist(), np.flatnonzero(~letters).tolist()
+        for i in range(0, len(joined), _ENCODED_AT_ONCE):
+            some = joined[i:i + _ENCODED_AT_ONCE]
+            together = self._ids([" " + " ".join([words[k] for k in some])])[0]
+            edges = np.flatnonzero(self.edges[np.frombuffer(together, np.uint32)])
+            if len(edges) != len(some):  # a letter whose lower case is more than letters
+                single += some
+                continue
+            cuts = (4 * (edges + self.at_end)).tolist()
+            bounds = [0, *cuts] if self.at_end else [*cuts, len(together)]
+            for k, a, b in zip(some, bounds, bounds[1:]):
+                ids[k] = together[a:b]
+        for k, found in zip(single, self._ids([f" {words[k]}" for k in single])):
+            ids[k] = found
+        return ids
+
     def _words(self, words: pa.Array) -> list[bytes]:
         """The ids of each word with a space in front."""
-        stems = pc.replace_substring_regex(words, _TAIL, r"\1")
+        stems = pc.replace_substring_regex(pc.ascii_lower(words) if self.folds_case else words, _TAIL, r"\1")
         left = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()  # bytes of ASCII, so characters too
         stems = stems.dictionary_encode()
-        known = self.words.look_up(stems.dictionary.to_pylist(), lambda new: self._ids([f" {w}" for w in new]))
-        ids = [known[k] for k in stems.indices.to_numpy()]
+        known = self.words.look_up(stems.dictionary.to_pylist(), self._new_words)
+        ids = [known[k] for k in stems.indices.to_pylist()]
         cut = np.flatnonzero(left)
-        tails = pa.array([w[-n:] for w, n in zip(pc.take(words, pa.array(cut)).to_pylist(), left[cut])], pa.string()).dictionary_encode()
+        tails = pc.replace_substring_regex(pc.take(words, pa.array(cut)), f"^(?s:.*){_TAIL}", r"\2").dictionary_encode()
         tail_ids = self._ids(tails.dictionary.to_pylist())
-        for k, tail in zip(cut, tails.indices.to_numpy()):
+        for k, tail in zip(cut.tolist(), tails.indices.to_pylist()):
             ids[k] += tail_ids[tail]
         return ids
 
