@@ -223,3 +223,18 @@ def fence(df: DataFrame) -> DataFrame:
 def accepted_only(decoded: DataFrame) -> DataFrame:
     """Records the decoder accepted."""
     return decoded.where(F.col("reject_reason").isNull())
+
+
+def strict_text_field(value: Column | str, name: str) -> Column:
+    """A JSON object's field if it is a string; NULL unless the value is exactly one object without any leniency."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.VariantType()), T.StructField(_END, T.BooleanType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def field(records: Column) -> Column:
+        found = F.get(records, F.lit(0))[name]
+        whole = (F.size(records) == 2) & F.get(records, F.lit(1))[_END]
+        return F.when(whole & (F.schema_of_variant(found) == "STRING"), F.try_variant_get(found, "$", "string"))
+
+    return F.get(F.transform(F.array(parsed), field), F.lit(0))  # the array around the records has them parsed once
