@@ -8,6 +8,7 @@ the scratch tables of the one before are of no more use and are removed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,17 @@ from synclane.llm.encoding import tokenizer_file
 from synclane.llm.tables import noted, read_table, remove, written
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_scratch: list[str] = []
+#: The scratch tables of the last stage, for each thread its own.
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
 
 
 def _stage(function: Stage) -> Stage:
     """A stage that first removes the scratch tables of the last one and notes its own."""
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        remove(spark, _scratch)
-        with noted(_scratch):
+        remove(spark, _scratch.get([]))
+        _scratch.set(made := [])
+        with noted(made):
             return function(spark, docs, sf_dir)
     return run_stage
 
@@ -70,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a dataset folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a dataset folder.  Of the tables written on the way, only the result stays."""
+    docs, before = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        kept = stage(spark, docs, sf_dir)
+        with noted(now := []):
+            docs = written(kept, name.replace(" ", "-"))
+        remove(spark, before)
+        before = now
+    remove(spark, _scratch.get([]))
     return docs
