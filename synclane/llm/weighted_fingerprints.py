@@ -12,7 +12,7 @@ and sampled where their document is.
 
 from __future__ import annotations
 
-from math import log
+from math import ceil, isqrt, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from pyspark.sql.window import Window
 from synclane.llm.tables import read_table, written
 
 SAMPLES = 32
-#: The order of documents is cut into this many stretches of about equal numbers of rows at most.
+#: The order of documents is cut into stretches of about equal numbers of rows: this many, and more where they would
+#: have over ROWS_A_STRETCH rows.
 STRETCHES = 2_048
-_BOUNDS_A_GROUP = 45
+ROWS_A_STRETCH = 100_000
 #: What the pattern for white space matches.
 _BLANKS = " \t\n\x0b\f\r"
 
@@ -63,12 +64,14 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 def _stretch(ids: DataFrame, doc_id: str) -> Column:
     """The number of an id's stretch, from approximate quantiles; rows without an id are in the first."""
-    shares = [i / STRETCHES for i in range(1, STRETCHES)]
-    bounds = sorted(set(ids.agg(F.percentile_approx(doc_id, shares, STRETCHES * 8)).first()[0] or [0]))
-    groups = [bounds[i:i + _BOUNDS_A_GROUP] for i in range(0, len(bounds), _BOUNDS_A_GROUP)]
+    stretches = max(STRETCHES, ceil(ids.count() / ROWS_A_STRETCH))
+    shares = [i / stretches for i in range(1, stretches)]
+    bounds = sorted(set(ids.agg(F.percentile_approx(doc_id, shares, stretches * 8)).first()[0] or [0]))
+    a_group = isqrt(len(bounds))  # a row is compared with the first of each group, then within its group
+    groups = [bounds[i:i + a_group] for i in range(0, len(bounds), a_group)]
     below = lambda values: F.size(F.filter(values, lambda b: b <= F.col(doc_id)))
     group = F.greatest(below(F.lit([g[0] for g in groups])), F.lit(1))
-    return (group - 1) * _BOUNDS_A_GROUP + below(F.element_at(F.array(*(F.lit(g) for g in groups)), group))
+    return (group - 1) * a_group + below(F.element_at(F.array(*(F.lit(g) for g in groups)), group))
 
 
 def with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,8 +82,8 @@ def with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.select(_stretch(rows, "doc_id").alias("stretch"), "doc_id", F.xxhash64("text").alias("tie"), "text")
-    # The first row of each stretch also follows the last one of the stretch above it: one row for each of
-    # STRETCHES at most.
+    # The first row of each stretch also follows the last one of the stretch above it: one row for each
+    # of them.
     every = Window.orderBy("stretch")
     heads = rows.groupBy("stretch").agg(F.max(F.struct("doc_id", "tie")).alias("head")).select(
         "stretch", "head.*", F.coalesce(F.lead("stretch").over(every), F.first("stretch").over(every)).alias("after"))
