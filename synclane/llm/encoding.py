@@ -98,19 +98,17 @@ class WordEncoder:
             ids[k] = found
         return ids
 
-    def _words(self, words: pa.Array) -> list[bytes]:
+    def _words(self, words: pa.Array) -> pa.Array:
         """The ids of each word with a space in front."""
         stems = pc.replace_substring_regex(pc.ascii_lower(words) if self.folds_case else words, _TAIL, r"\1")
         left = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()  # bytes of ASCII, so characters too
         stems = stems.dictionary_encode()
         known = self.words.look_up(stems.dictionary.to_pylist(), self._new_words)
-        ids = [known[k] for k in stems.indices.to_pylist()]
-        cut = np.flatnonzero(left)
-        tails = pc.replace_substring_regex(pc.take(words, pa.array(cut)), f"^(?s:.*){_TAIL}", r"\2").dictionary_encode()
+        cut = pa.array(left > 0)
+        tails = pc.if_else(cut, pc.replace_substring_regex(words, f"^(?s:.*){_TAIL}", r"\2"), "").dictionary_encode()
         tail_ids = self._ids(tails.dictionary.to_pylist())
-        for k, tail in zip(cut.tolist(), tails.indices.to_pylist()):
-            ids[k] += tail_ids[tail]
-        return ids
+        return pc.binary_join_element_wise(*(pa.array(ids, pa.large_binary()).take(part.indices) for ids, part in (
+            (known, stems), (tail_ids, tails))), pa.scalar(b"", pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a NULL text has none."""
@@ -127,9 +125,11 @@ class WordEncoder:
         first = pc.take(words.dictionary, pa.array(codes[lead])).dictionary_encode()
         codes = codes.copy()
         codes[lead] = first.indices.to_numpy() + len(words.dictionary)
-        ids = self._words(words.dictionary) + self._ids(first.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32)
+        ids = pa.concat_arrays([self._words(words.dictionary), pa.array(self._ids(first.dictionary.to_pylist()), pa.large_binary())])
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[:len(ids) + 1] // 4
+        begins, sizes = ends[:-1], np.diff(ends)
+        flat = np.frombuffer(data, np.uint32, ends[-1]) if ends[-1] else np.zeros(0, np.uint32)
         long_texts = iter(self._ids(pc.filter(texts, pa.array(whole)).to_pylist()))
         for k, (a, b) in enumerate(zip(lead, bounds[1:] - bounds[0])):
             if whole[k]:
