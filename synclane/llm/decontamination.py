@@ -25,6 +25,8 @@ from synclane.llm.tables import free_name, read_table, written
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                    for c in range(256))
 SEGMENT_WORDS = 500_000
+#: A segment takes some megabytes, and a task that searches the index holds a file's segments at once.
+SEGMENTS_PER_FILE = 4
 QUERY_BLOCK_WORDS = 1_000_000
 _MATCHES = "segment long, doc int, item_id {item}, kind string, start int, length int"
 
@@ -81,7 +83,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     schema = (f"segment long, doc_ids array<{id_type}>, n_words array<int>, terms array<binary>, "
               "counts array<int>, positions array<int>")
-    return written(source.mapInArrow(index, schema), "word-index")
+    return written(source.mapInArrow(index, schema), "word-index", SEGMENTS_PER_FILE)
 
 
 class Phrases:

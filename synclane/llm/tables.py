@@ -18,13 +18,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` as a table in the shared scratch folder: later steps read it instead of repeating the
-    work, also after an executor is lost."""
+    work, also after an executor is lost.
+
+    Reading Parquet holds thousands of a file's rows at once, so a table whose rows take megabytes needs files
+    of few rows: ``rows_per_file`` at most, if it is set.
+    """
     path = f"{new_scratch(df.sparkSession, name)}/table"
     if (made := _MADE.get()) is not None:
         made.append(path)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

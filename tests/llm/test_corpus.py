@@ -344,3 +344,11 @@ def test_benchmark_items_without_an_id_count(spark):
     found = {r["doc_id"]: r for r in decontamination.contamination(docs, items).collect()}
     assert sorted(found[1]["items"], key=str) == [None, "x"] and found[1]["n_hit"] == 10
     assert found[2]["items"] == [] and found[2]["n_hit"] == 0
+
+
+def test_index_files_hold_few_segments(spark):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text")).coalesce(1)
+    index = decontamination.build_index(docs, segment_words=3)
+    files = index.groupBy(F.input_file_name()).count().select("count").collect()
+    assert sum(n for n, in files) == 20
+    assert max(n for n, in files) <= decontamination.SEGMENTS_PER_FILE
