@@ -352,3 +352,17 @@ def test_index_files_hold_few_segments(spark):
     files = index.groupBy(F.input_file_name()).count().select("count").collect()
     assert sum(n for n, in files) == 20
     assert max(n for n, in files) <= decontamination.SEGMENTS_PER_FILE
+
+
+def test_contamination_over_an_index_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr(decontamination.build_index, "__defaults__", ("doc_id", "text", 10))
+    phrase = " ".join(f"w{i}" for i in range(10))
+    text = F.when(F.col("id") % 3 == 0, f"so {phrase} it").otherwise("none of it")
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), text.alias("text")).coalesce(1)
+    items = spark.createDataFrame([("x", phrase)], "item_id string, text string")
+    written, files = decontamination.written, []
+    monkeypatch.setattr(decontamination, "written", lambda *args: files.append(written(*args)) or files[-1])
+    found = {r["doc_id"]: r["n_hit"] for r in decontamination.contamination(docs, items, slop=None).collect()}
+    assert found == {i: 10 if i % 3 == 0 else 0 for i in range(60)}
+    index = files[0]
+    assert len(index.inputFiles()) >= index.count() / decontamination.SEGMENTS_PER_FILE > 1
