@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from synclane.contract import ITEM_CONTRACT
 from synclane.plans.catalog import ItemTables
+from synclane.plans.streams import hourly_consumption_volume, tail_changes
 from synclane.session import new_scratch
 from synclane.sources.topic import LogSource
 from synclane.streaming.drain import drain_topic
@@ -82,3 +83,11 @@ def test_a_stopped_tail_goes_on_to_its_limit(spark, tmp_path):
     assert tail() == readable[:50]
     arrive(*range(100, 120))
     assert tail() == readable[:50]
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, sf001, tmp_path):
+    for name in ("field_rules", "item_messages", "item_consumed"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(300).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = ItemTables(spark, str(tmp_path))
+    assert tail_changes(spark, str(tmp_path)).count() == t.decoded().where("reject_reason IS NULL").count() > 0
+    assert hourly_consumption_volume(spark, str(tmp_path)).agg(F.sum("records")).first()[0] == t.consumed().count()
