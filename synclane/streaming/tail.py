@@ -7,6 +7,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from synclane.contract import Contract
 from synclane.operators.records import accepted_only, decode_records
@@ -14,8 +15,9 @@ from synclane.sinks.topic import path_exists
 from synclane.sources.topic import LogSource, read_topic_stream
 
 
-def _tail_columns(contract: Contract) -> list[str]:
-    return ["topic", "partition", "offset", "timestamp", "key_text", *contract.names]
+def _decodable(log: DataFrame, contract: Contract) -> DataFrame:
+    return accepted_only(decode_records(log, contract)).select(
+        "topic", "partition", "offset", "timestamp", "key_text", *contract.names)
 
 
 def tail_topic(spark: SparkSession, source: LogSource, contract: Contract, out_path: str, checkpoint: str,
@@ -30,22 +32,16 @@ def tail_topic(spark: SparkSession, source: LogSource, contract: Contract, out_p
     if start is not None:
         stream = stream.join(F.broadcast(start), ["topic", "partition"], "left").where(
             F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
-    records = accepted_only(decode_records(stream, contract)).select(*_tail_columns(contract))
+    records = _decodable(stream, contract)
     query = (records.writeStream.format("parquet").option("path", out_path)
              .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    return _written(spark, out_path, contract)
+    return _written(spark, out_path, records.schema)
 
 
-def _written(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _tail_schema(contract))
-    return spark.read.parquet(path)
-
-
-def _tail_schema(contract: Contract) -> str:
-    return ("topic string, partition int, offset bigint, timestamp timestamp, key_text string, "
-            + contract.ddl())
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records below ``path``; none when the log held none to write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limit: int, out_path: str,
@@ -71,8 +67,7 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
         if room <= 0:
             reached.set()
             return
-        records = accepted_only(decode_records(batch, contract)).select(*_tail_columns(contract))
-        taken = records.orderBy("offset", "topic", "partition").limit(room)
+        taken = _decodable(batch, contract).orderBy("offset", "topic", "partition").limit(room)
         taken.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
         if taken_before(batch_id + 1) >= limit:
             reached.set()
@@ -84,4 +79,4 @@ def take_stream(spark: SparkSession, source: LogSource, contract: Contract, limi
         query.awaitTermination(0.5)
     if query.isActive:
         query.stop()
-    return _written(spark, out_path, contract).drop("batch")
+    return _written(spark, out_path, _decodable(stream, contract).schema).drop("batch")

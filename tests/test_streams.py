@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from synclane.contract import ITEM_CONTRACT
+from synclane.contract import ENVELOPE_SCHEMA, ITEM_CONTRACT
 from synclane.plans.catalog import ItemTables
 from synclane.plans.streams import hourly_consumption_volume, tail_changes
 from synclane.session import new_scratch
 from synclane.sources.topic import LogSource
 from synclane.streaming.drain import drain_topic
-from synclane.streaming.tail import take_stream
+from synclane.streaming.tail import tail_topic, take_stream
 
 
 def test_unknown_group_is_refused(spark, sf001):
@@ -91,3 +91,9 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, sf001, tmp_path):
     t = ItemTables(spark, str(tmp_path))
     assert tail_changes(spark, str(tmp_path)).count() == t.decoded().where("reject_reason IS NULL").count() > 0
     assert hourly_consumption_volume(spark, str(tmp_path)).agg(F.sum("records")).first()[0] == t.consumed().count()
+
+
+def test_a_tail_of_an_empty_log_is_empty(spark, tmp_path):
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/log")
+    found = tail_topic(spark, LogSource(f"{tmp_path}/log"), ITEM_CONTRACT, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert found.count() == 0
