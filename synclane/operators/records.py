@@ -13,8 +13,8 @@ may arrive as numbers or booleans (their text is kept); decimals may arrive as s
 every digit until :func:`synclane.operators.clean.conform_to_sink` rounds them.  Times are
 ``yyyy-MM-ddTHH:mm[:ss[.fffffffff]]`` and are kept to the microsecond.
 
-The whole record is parsed once: every field is read as a ``variant`` so that no field can fail
-inside the parser, and each field's type is then checked with plain column expressions.
+The record is parsed into texts, so that no field can fail inside the parser, and each field's type is then checked with
+plain column expressions.  Only records whose texts leave a field's JSON type open are parsed again.
 """
 
 from __future__ import annotations
@@ -44,6 +44,10 @@ _END = "_end"
 _NEXT_NUMBER = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$]\w*+|[^"'\w-]++)*+)"""
                 r"(-?\d[\d.eE+-]*+)")
 
+# Of texts on lines of their own: one that starts like an object, an array or a number with a fraction or exponent, or that
+# stands for a number without end.
+_UNCLEAR = r"""(?m)^(?:[{\[]|-?\d+[.eE]|"-?(?:Infinity|NaN)")"""
+
 _JSON_READ_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
@@ -78,26 +82,33 @@ def encode_records(df: DataFrame, contract: Contract, keep_nulls: bool,
 # Decoding
 
 
-def _variant_record_schema(contract: Contract) -> T.ArrayType:
-    return T.ArrayType(T.StructType(
-        [T.StructField(f.wire_name, T.VariantType(), True) for f in contract.fields]
-        + [T.StructField(_END, T.BooleanType(), True)]))
+def _record_schema(contract: Contract) -> str:
+    """Decimals are read as variants, which keep every digit, and all other fields as text."""
+    fields = [f"{_q(f.wire_name)} {'variant' if f.is_decimal else 'string'}" for f in contract.fields]
+    return f"array<struct<{', '.join([*fields, f'{_END} boolean'])}>>"
+
+
+def _from_json_sql(text: str, schema: str) -> str:
+    options = ", ".join(f"'{k}', '{v}'" for k, v in _JSON_READ_OPTIONS.items())
+    return f"from_json({text}, {_lit(schema)}, map({options}))"
 
 
-def _number_texts_sql(contract: Contract) -> str:
-    """SQL for the record's string fields as written, where one of them is a number with a fraction or exponent.
+def _staged_sql(contract: Contract) -> tuple[str, str, str]:
+    """SQL for ``_unclear``, ``_typed`` and ``_texts``.
 
-    Reading such a number loses its text (``12.50`` becomes 12.5), so the record is read again with numbers in quotes.
+    As text, an object or array looks like a string that holds one, and a number with a fraction or exponent has lost its
+    own form (``12.50`` becomes 12.5).  A record with a text that may be either is unclear and is read twice more: with every
+    such field as a variant, which tells its type, and with its numbers in quotes, which keeps them as written.
     """
-    strings = [(i, f) for i, f in enumerate(contract.fields) if f.is_string]
-    if not strings:
-        return "NULL"
-    kinds = ", ".join(f"_k{i}" for i, _ in strings)
-    schema = ", ".join(f"{_q(f.wire_name)} string" for _, f in strings)
-    options = ", ".join(f"'{k}', '{v}'" for k, v in _JSON_READ_OPTIONS.items())
-    quoted = f"regexp_replace(_text, {_lit(_NEXT_NUMBER)}, '$1\"$2\"')"
-    return (f"CASE WHEN exists(array({kinds}), k -> k = 'DOUBLE' OR startswith(k, 'DECIMAL')) "
-            f"THEN from_json({quoted}, {_lit(schema)}, map({options})) END")
+    fields = [f for f in contract.fields if f.is_string or f.is_integral]
+    if not fields:
+        return "false", "NULL", "NULL"
+    texts = ", ".join(f"_r.{_q(f.wire_name)}" for f in fields)
+    typed = _from_json_sql("_text", ", ".join(f"{_q(f.wire_name)} variant" for f in fields))
+    quoted = _from_json_sql(f"regexp_replace(_text, {_lit(_NEXT_NUMBER)}, '$1\"$2\"')",
+                            ", ".join(f"{_q(f.wire_name)} string" for f in fields if f.is_string) or "_ string")
+    return (f"concat_ws('\n', {texts}) RLIKE {_lit(_UNCLEAR)}", f"CASE WHEN _unclear THEN {typed} END",
+            f"CASE WHEN _unclear THEN {quoted} END")
 
 
 def _q(name: str) -> str:
@@ -109,47 +120,32 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _field_sql(f: Field, i: int) -> tuple[list[str], str, str, str | None]:
-    """SQL for one field, read from the staged record ``_r``.
-
-    Returns the helper columns to stage first, the typed value, the 'cannot be this type'
-    condition and, for decimals, the 'number too wide for any decimal column' condition.
-    """
-    v = f"_r.{_q(f.wire_name)}"
-    p, k, x = f"_p{i}", f"_k{i}", f"_x{i}"
-    staged = [f"({v} IS NOT NULL AND NOT is_variant_null({v})) AS {p}",
-              f"schema_of_variant({v}) AS {k}"]
-    numeric = f"({k} IN ('BIGINT', 'DOUBLE') OR startswith({k}, 'DECIMAL'))"
-    nested = f"(startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY'))"
+def _field_sql(f: Field) -> tuple[str, str, str | None]:
+    """SQL for one field of the staged record ``_r``: whether it is there, its typed value (NULL if it cannot be this type)
+    and, for decimals, the 'number too wide for any decimal column' condition."""
+    text, variant = f"_r.{_q(f.wire_name)}", f"_typed.{_q(f.wire_name)}"
+    there, kind = f"{text} IS NOT NULL", f"schema_of_variant({variant})"
     if f.is_string:
-        staged.append(f"try_variant_get({v}, '$', 'string') AS {x}")
-        text = f"CASE WHEN {k} = 'DOUBLE' OR startswith({k}, 'DECIMAL') THEN _texts.{_q(f.wire_name)} ELSE {x} END"
-        value = f"CASE WHEN {p} AND NOT {nested} THEN {text} END"
-        fault = f"{p} AND ({nested} OR {x} IS NULL)"
+        value = (f"CASE WHEN NOT _unclear THEN {text} WHEN coalesce({kind}, 'OBJECT') RLIKE '^(OBJECT|ARRAY)' THEN NULL "
+                 f"WHEN {kind} RLIKE '^(DOUBLE|DECIMAL)' THEN _texts.{_q(f.wire_name)} ELSE {text} END")
         if f.exact_length:
-            fault = f"({fault}) OR ({p} AND NOT {nested} AND char_length({x}) <> 1)"
-        return staged, value, fault, None
+            plain = f"CASE WHEN _unclear THEN try_variant_get({variant}, '$', 'string') ELSE {text} END"
+            value = f"CASE WHEN char_length({plain}) = 1 THEN {value} END"
+        return there, value, None
     if f.is_integral:
-        lo, hi = (-(2 ** 31), 2 ** 31 - 1) if f.spark_type == "int" else (-(2 ** 63), 2 ** 63 - 1)
-        staged.append(f"try_variant_get({v}, '$', '{WIDE_DECIMAL}') AS {x}")
-        ok = (f"(({numeric} OR {k} = 'STRING') AND {x} IS NOT NULL AND {x} = floor({x}) "
-              f"AND {x} >= {lo} AND {x} <= {hi})")
-        value = f"CASE WHEN {p} AND {ok} THEN CAST({x} AS {f.spark_type}) END"
-        return staged, value, f"{p} AND NOT {ok}", None
+        number = (f"CASE WHEN NOT _unclear THEN try_cast({text} AS {WIDE_DECIMAL}) "
+                  f"WHEN {kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL|STRING)' THEN try_variant_get({variant}, '$', '{WIDE_DECIMAL}') END")
+        whole = f"try_cast(get(filter(array({number}), x -> x = floor(x)), 0) AS {f.spark_type})"
+        return there, f"CASE WHEN {text} RLIKE '^-?[0-9]{{1,9}}$' THEN CAST({text} AS {f.spark_type}) WHEN {there} THEN {whole} END", None
     if f.is_decimal:
-        staged.append(f"try_variant_get({v}, '$', '{WIDE_DECIMAL}') AS {x}")
-        ok = f"(({numeric} OR {k} = 'STRING') AND {x} IS NOT NULL)"
-        shaped = f"try_variant_get({v}, '$', 'string') RLIKE {_lit(NUMBER_PATTERN)}"
-        wide = f"{p} AND ({numeric} OR ({k} = 'STRING' AND {shaped})) AND {x} IS NULL"
-        value = f"CASE WHEN {p} AND {ok} THEN {x} END"
-        return staged, value, f"{p} AND NOT {ok} AND NOT ({wide})", wide
+        there = f"({there} AND NOT is_variant_null({text}))"
+        kind = f"schema_of_variant({text})"
+        value = f"CASE WHEN {kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL|STRING)' THEN try_variant_get({text}, '$', '{WIDE_DECIMAL}') END"
+        wide = (f"{there} AND {_q(f.name)} IS NULL AND ({kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL)' OR ({kind} = 'STRING' "
+                f"AND try_variant_get({text}, '$', 'string') RLIKE {_lit(NUMBER_PATTERN)}))")
+        return there, value, wide
     if f.is_timestamp:
-        staged.append(f"try_variant_get({v}, '$', 'string') AS {x}")
-        shaped = f"({k} = 'STRING' AND {x} RLIKE {_lit(ISO_LOCAL_PATTERN)})"
-        parsed = f"try_cast({x} AS timestamp_ntz)"
-        value = f"CASE WHEN {p} AND {shaped} THEN {parsed} END"
-        fault = f"{p} AND (NOT {shaped} OR {parsed} IS NULL)"
-        return staged, value, fault, None
+        return there, f"CASE WHEN {text} RLIKE {_lit(ISO_LOCAL_PATTERN)} THEN try_cast({text} AS timestamp_ntz) END", None
     raise TypeError(f"unsupported column type {f.spark_type} for {f.name}")
 
 
@@ -167,30 +163,30 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
         keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in envelope.columns]
     kept = [_q(c) for c in keep]
     text = F.col("value").cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _variant_record_schema(contract),
-                         _JSON_READ_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _record_schema(contract), _JSON_READ_OPTIONS)
     # Parsing inside a generator keeps a single parse even when later filters are pushed down.
     staged = envelope.select(
         *[F.col(c) for c in keep], text.alias("_text"), F.explode(F.array(parsed)).alias("_records"))
-    staged = staged.selectExpr(*kept, "_text", "_records", "get(_records, 0) AS _r")
-    helpers, values, faults, wides = [], [], [], []
-    for i, f in enumerate(contract.fields):
-        h, value, fault, wide = _field_sql(f, i)
-        helpers += h
-        cast_to = WIDE_DECIMAL if f.is_decimal else f.spark_type
-        values.append(f"CAST({value} AS {cast_to}) AS {_q(f.name)}")
-        faults.append(f"CASE WHEN {fault} THEN '{f.name}' END")
+    unclear, by_type, as_written = _staged_sql(contract)
+    staged = staged.selectExpr(
+        *kept, "_text", "get(_records, 0) AS _r",
+        f"(_text IS NULL OR _text RLIKE {_lit(r'^\s*$')}) AS _empty",
+        f"(get(_records, 0) IS NULL OR size(_records) <> 2 OR get(_records, 1).{_END} IS NULL) AS _not_object")
+    staged = staged.selectExpr("*", f"{unclear} AS _unclear").selectExpr("*", f"{by_type} AS _typed", f"{as_written} AS _texts")
+    values, faults, wides = [], [], []
+    for f in contract.fields:
+        there, value, wide = _field_sql(f)
+        values.append(f"{value} AS {_q(f.name)}")
+        fault = f"{there} AND {_q(f.name)} IS NULL"
         if wide:
+            fault += f" AND NOT ({wide})"
             wides.append(f"CASE WHEN {wide} THEN '{f.name}' END")
-    probed = staged.selectExpr(*kept, "_text", "_records", "_r", *helpers)
-    probed = probed.selectExpr("*", f"{_number_texts_sql(contract)} AS _texts")
-    typed = probed.selectExpr(
-        *kept, *values,
+        faults.append(f"CASE WHEN {fault} THEN '{f.name}' END")
+    valued = staged.selectExpr(*kept, "_r", "_empty", "_not_object", *values)
+    typed = valued.selectExpr(
+        *kept, *[_q(f.name) for f in contract.fields], "_empty", "_not_object",
         f"array_compact(array({', '.join(faults)})) AS _bad",
-        f"array_compact(array({', '.join(wides) or 'CAST(NULL AS string)'})) AS _wide",
-        f"(_text IS NULL OR _text RLIKE {_lit(r'^\s*$')}) AS _empty",
-        f"(_r IS NULL OR size(_records) <> 2 OR get(_records, 1).{_END} IS NULL) AS _not_object",
-    )
+        f"array_compact(array({', '.join(wides) or 'CAST(NULL AS string)'})) AS _wide")
     judged = typed.selectExpr(
         "*",
         f"CASE WHEN _empty THEN '{NO_VALUE}' WHEN _not_object THEN '{NOT_AN_OBJECT}' "

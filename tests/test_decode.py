@@ -35,6 +35,8 @@ CASES = [
     ('{"itemId":"A1","shortDsc":12}', None),
     ('{"itemId":"A1","vpnNo":true}', None),
     ('{"itemId":"A1","shortDsc":{"en":"Tea"}}', "bad_field"),
+    ('{"itemId":"A1","shortDsc":{"en":"Tea","en":"Tee"}}', "bad_field"),
+    ('{"itemId":"A1","shortDsc":"{\\"en\\":1.50}","supplierNo":7e0}', None),
     ('{"itemId":"A1","actionInd":""}', "bad_field"),
     ('{"itemId":"A1","actionInd":"YES"}', "bad_field"),
     ('{"itemId":"A1","sellableInd":""}', None),
@@ -77,6 +79,8 @@ def test_values(decoded):
     exact = by_text['{"itemId":"A1","shortDsc":12.50,"vpnNo":1e3,"itemLongDesc":"a \\"7.0\\" b","packQty":2.50}']
     assert (exact["short_dsc"], exact["vpn_no"], exact["item_long_desc"]) == ("12.50", "1e3", 'a "7.0" b')
     assert exact["pack_qty"] == 2.5
+    both = by_text['{"itemId":"A1","shortDsc":"{\\"en\\":1.50}","supplierNo":7e0}']
+    assert (both["short_dsc"], both["supplier_no"]) == ('{"en":1.50}', 7)
     assert by_text["{itemId:'A 1.0',shortDsc:-0.10}"]["short_dsc"] == "-0.10"
 
 
