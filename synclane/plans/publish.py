@@ -175,15 +175,12 @@ def encode_items_omit_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roundtrip_failures(rows: DataFrame, contract: Contract) -> DataFrame:
     """Rows that do not come back unchanged from encode (NULLs left out) then decode."""
-    keyed = rows.select(*contract.names, F.monotonically_increasing_id().alias("_row"))
-    encoded = encode_records(keyed, contract, keep_nulls=False)
-    envelope = encoded.select("_row", F.col("value").cast("binary").alias("value"))
-    decoded = decode_records(envelope, contract, keep=["_row"])
-    d = decoded.select("_row", "reject_reason", *[F.col(c).alias(f"d_{c}") for c in contract.names])
-    joined = keyed.join(d, "_row")
-    diff = differing_columns([(c, F.col(c), F.col(f"d_{c}")) for c in contract.names])
+    encoded = encode_records(rows, contract, keep_nulls=False)
+    envelope = encoded.select(F.struct(*contract.names).alias("_row"), F.col("value").cast("binary").alias("value"))
+    decoded = decode_records(envelope, contract, keep=["_row"])  # each record takes its row along, so nothing is joined
+    diff = differing_columns([(c, F.col("_row")[c], F.col(c)) for c in contract.names])
     differing = F.when(F.col("reject_reason").isNotNull(), F.array().cast("array<string>")).otherwise(diff)
-    out = joined.select("item_id", "reject_reason", differing.alias("differing"))
+    out = decoded.select("_row.item_id", "reject_reason", differing.alias("differing"))
     return out.where(F.col("reject_reason").isNotNull() | (F.size("differing") > 0))
 
 

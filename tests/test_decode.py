@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from synclane.contract import ITEM_CONTRACT
 from synclane.operators.records import decode_records, encode_records
+from synclane.plans.publish import roundtrip_failures
 
 CASES = [
     ("{}", None),
@@ -111,3 +112,12 @@ def test_encode_then_decode_round_trips(spark):
         assert back["reject_reason"] is None
         for f in ITEM_CONTRACT.fields:
             assert back[f.name] == original[f.name], f.name
+
+
+def test_round_trip_compares_each_row_without_a_join(spark):
+    rows = spark.createDataFrame([("same", "Y", 7), ("flag", "", 7), ("same", "", 8)], "item_id string, action_ind string, prefix int")
+    rows = rows.select(*(f.name if f.name in rows.columns else F.lit(None).cast(f.spark_type).alias(f.name) for f in ITEM_CONTRACT.fields))
+    found = roundtrip_failures(rows, ITEM_CONTRACT)
+    assert sorted((r["item_id"], r["reject_reason"], r["differing"]) for r in found.collect()) == [
+        ("flag", "bad_field", []), ("same", "bad_field", [])]
+    assert "Join" not in found._jdf.queryExecution().toString()
