@@ -43,7 +43,9 @@ def repairs(behind: DataFrame, source: DataFrame, contract: Contract, key: str =
 
     ``no_source``: the source lacks the item; ``refused``: the sync would reject its row again; else ``sent``.
     """
-    rows = behind.join(encode_records(source, contract, keep_nulls=False).select(key, "value"), key, "left")
+    # Spark takes a column of JSON for a short one, so without the hint it would broadcast a large source.
+    encoded = encode_records(source, contract, keep_nulls=False).select(key, "value").hint("merge")
+    rows = behind.join(encoded, key, "left")
     packed = rows.select(F.struct(*rows.columns).alias("item"), F.col("value").cast("binary").alias("value"))
     judged = with_sink_fault(decode_records(packed, contract, keep=["item"]), contract)
     outcome = F.when(F.col("item.value").isNull(), "no_source").when(F.expr(_REFUSED), "refused").otherwise("sent")
@@ -56,7 +58,7 @@ def send_repairs(repaired: DataFrame, sink: TopicSink, key: str = "item_id") ->
     sent = repaired.where("outcome = 'sent'").select(key, "value")
     if sent.isEmpty():
         return 0
-    routed = split_halves(sent, key).withColumn("key", route_key(F.col("route_group"), F.col(key)))
+    routed = split_halves(sent.hint("merge"), key).withColumn("key", route_key(F.col("route_group"), F.col(key)))
     return publish(routed.select("position", "key", "value"), sink)["sent"]
 
 

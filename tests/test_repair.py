@@ -19,6 +19,15 @@ def _log(spark, records):
     return spark.createDataFrame(rows, LOG).withColumn("timestamp", F.timestamp_seconds("s")).select(*ENVELOPE_COLUMNS)
 
 
+def test_source_records_are_not_broadcast(spark):
+    behind = spark.createDataFrame([("a", 1)], "item_id string, rejected long")
+    source = spark.createDataFrame([("a",)], "item_id string")
+    source = source.select("item_id", *(F.lit(None).cast(f.spark_type).alias(f.name) for f in ITEM_CONTRACT.fields[1:]))
+    found = repairs(behind, source, ITEM_CONTRACT)
+    assert [r["value"] for r in found.collect()] == ['{"itemId":"a"}']
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rejected_changes_are_repaired_from_the_source(spark, tmp_path):
     bad = lambda item: json.dumps({"itemId": item, "itemLevel": "x"})
     records = [
