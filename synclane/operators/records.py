@@ -127,7 +127,8 @@ def _field_sql(f: Field) -> tuple[str, str, str | None]:
     there, kind = f"{text} IS NOT NULL", f"schema_of_variant({variant})"
     if f.is_string:
         value = (f"CASE WHEN NOT _unclear THEN {text} WHEN coalesce({kind}, 'OBJECT') RLIKE '^(OBJECT|ARRAY)' THEN NULL "
-                 f"WHEN {kind} RLIKE '^(DOUBLE|DECIMAL)' THEN _texts.{_q(f.wire_name)} ELSE {text} END")
+                 f"WHEN {kind} RLIKE '^(DOUBLE|DECIMAL)' THEN _texts.{_q(f.wire_name)} "
+                 f"ELSE try_variant_get({variant}, '$', 'string') END")
         if f.exact_length:
             plain = f"CASE WHEN _unclear THEN try_variant_get({variant}, '$', 'string') ELSE {text} END"
             value = f"CASE WHEN char_length({plain}) = 1 THEN {value} END"
