@@ -8,13 +8,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synclane.session import new_scratch
+from synclane.session import new_scratch, tune_for_long_texts
 
 
 _MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    tune_for_long_texts(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -25,6 +26,7 @@ def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     Reading Parquet holds thousands of a file's rows at once, so a table whose rows take megabytes needs files
     of few rows: ``rows_per_file`` at most, if it is set.
     """
+    tune_for_long_texts(df.sparkSession)
     path = f"{new_scratch(df.sparkSession, name)}/table"
     if (made := _MADE.get()) is not None:
         made.append(path)

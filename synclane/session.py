@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str = "local[*]", app: str = "synclane", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -38,6 +40,16 @@ def tune_for_wide_plans(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
+def tune_for_long_texts(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few megabytes, unless the session sets a size of its own.
+
+    A task holds a batch several times over, beside the heap and in Python, and Spark's 64 MB are soon reached by rows that
+    hold texts or parts of an index.  A row larger than the limit makes a batch of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     conf = spark.sparkContext.getConf()
     value = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)

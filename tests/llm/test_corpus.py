@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from synclane.llm import (decontamination, language, licences, near_duplicates, packing, personal_data, quality, token_store,
+from synclane.llm import (decontamination, language, licences, near_duplicates, packing, personal_data, quality, tables, token_store,
                           toxicity, weighted_fingerprints)
 from synclane.llm.encoding import tokenizer_file
 from synclane.session import new_scratch
@@ -366,3 +366,13 @@ def test_contamination_over_an_index_of_many_files(spark, monkeypatch):
     assert found == {i: 10 if i % 3 == 0 else 0 for i in range(60)}
     index = files[0]
     assert len(index.inputFiles()) >= index.count() / decontamination.SEGMENTS_PER_FILE > 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    docs = spark.range(40).select(F.expr("repeat('a', 500000)").alias("text")).coalesce(1)
+    found = [n for n, in tables.written(docs.mapInArrow(sizes, "bytes long"), "sizes").collect()]
+    assert sum(found) >= 40 * 500_000 and max(found) < 6_000_000
