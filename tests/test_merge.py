@@ -86,3 +86,18 @@ def test_constant_default_without_value_leaves_null(spark):
         spark.createDataFrame([("A",)], "item_id string"), allowMissingColumns=True)
     got = apply_defaults(row, contract, "2026-11-01 00:00:00").first()
     assert got["status"] is None and got["vat_cde"] == "S"
+
+
+def test_upsert_computes_the_changes_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def value(n):
+        computed.add(1)
+        return n
+
+    target = spark.createDataFrame([("1", 0), ("x", 0), (None, 0)], "item_id string, v int")
+    changes = spark.range(5).select(F.col("id").cast("string").alias("item_id"), value(F.col("id").cast("int")).alias("v")).where("v > 0")
+    found = upsert(target, changes, mark="new").collect()
+    assert sorted(map(tuple, found), key=str) == [("1", 1, True), ("2", 2, True), ("3", 3, True), ("4", 4, True), ("x", 0, False), (None, 0, False)]
+    assert computed.value <= 10  # once to filter and once to return
