@@ -49,7 +49,9 @@ def replay_missed(consumed: DataFrame, decoded: DataFrame, log: DataFrame, histo
     ``consumed``, a second run finds nothing.
     """
     spark = consumed.sparkSession
-    accepted = accepted_only(decoded).select(*POSITION, "timestamp", "item_id", "short_dsc", "status").dropDuplicates(POSITION)
+    path = f"{new_scratch(spark, 'accepted')}/records"  # read twice, so that the log is decoded once
+    accepted_only(decoded).select(*POSITION, "timestamp", "item_id", "short_dsc", "status").dropDuplicates(POSITION).write.parquet(path)
+    accepted = spark.read.parquet(path)
     reading_states(accepted.select(*POSITION, "timestamp"), consumed, log).write.parquet(states_path)
     states = spark.read.parquet(states_path)
     again = accepted.drop("timestamp").join(states.where("missed").select("consumer_group", *POSITION), POSITION)

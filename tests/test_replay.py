@@ -47,6 +47,22 @@ def test_missed_records_are_read_again(spark, tmp_path):
     assert replay(spark.read.parquet(f"{tmp_path}/history"), "two") == []
 
 
+def test_replay_decodes_the_log_once(spark, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reason(offset):
+        decoded.add(1)
+
+    log = spark.range(6).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp",
+                                    "'A' AS item_id", "'' AS short_dsc", "'A' AS status")
+    consumed = spark.createDataFrame([("A", "a", "t", 0, o, None, None, None) for o in (0, 5)], CONSUMED_SCHEMA)
+    found = replay_missed(consumed, log.withColumn("reject_reason", reason("offset")), log, f"{tmp_path}/history",
+                          f"{tmp_path}/states", "2026-11-01 00:00:00")
+    assert [(r["from_offset"], r["to_offset"]) for r in found.collect()] == [(1, 4)]
+    assert decoded.value == 6
+
+
 def test_active_items_by_day(spark):
     chance = random.Random(3)
     status, dept = ["A", "A", "a", "D", None, "A "], [1, 2, None]
