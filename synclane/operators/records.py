@@ -13,8 +13,9 @@ may arrive as numbers or booleans (their text is kept); decimals may arrive as s
 every digit until :func:`synclane.operators.clean.conform_to_sink` rounds them.  Times are
 ``yyyy-MM-ddTHH:mm[:ss[.fffffffff]]`` and are kept to the microsecond.
 
-The record is parsed into texts, so that no field can fail inside the parser, and each field's type is then checked with
-plain column expressions.  Only records whose texts leave a field's JSON type open are parsed again.
+A record is first parsed straight into its columns' types, which settles records whose fields all have their own JSON type.  Any
+other record is parsed into texts, so that no field can fail inside the parser, and each field's type is then checked with
+expressions.  Only records whose texts leave a field's JSON type open are parsed again.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ WIDE_DECIMAL = "decimal(38,18)"
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
 
 # A record is read as the first of two array elements.  Without the second one the text closed the array itself.
-_END = "_end"
+_ALL, _END = "_all", "_end"
 
 # Everything up to the next bare number (strings and names are passed over whole), and the number.
 _NEXT_NUMBER = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$]\w*+|[^"'\w-]++)*+)"""
@@ -88,11 +89,22 @@ def _record_schema(contract: Contract) -> str:
     return f"array<struct<{', '.join([*fields, f'{_END} boolean'])}>>"
 
 
+def _plain_schema(contract: Contract) -> str:
+    """As :func:`_record_schema`, with integers read as such; a field of another type marks the whole record as corrupt."""
+    kinds = [f"{_q(f.wire_name)} {'variant' if f.is_decimal else f.spark_type if f.is_integral else 'string'}" for f in contract.fields]
+    return f"{_ALL} array<struct<{', '.join([*kinds, f'{_END} boolean'])}>>, _corrupt_record string"
+
+
 def _from_json_sql(text: str, schema: str) -> str:
     options = ", ".join(f"'{k}', '{v}'" for k, v in _JSON_READ_OPTIONS.items())
     return f"from_json({text}, {_lit(schema)}, map({options}))"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL of ``body``, in which ``name`` stands for ``value``, which is computed once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
 def _staged_sql(contract: Contract) -> tuple[str, str, str]:
     """SQL for ``_unclear``, ``_typed`` and ``_texts``.
 
@@ -103,12 +115,14 @@ def _staged_sql(contract: Contract) -> tuple[str, str, str]:
     fields = [f for f in contract.fields if f.is_string or f.is_integral]
     if not fields:
         return "false", "NULL", "NULL"
-    texts = ", ".join(f"_r.{_q(f.wire_name)}" for f in fields)
     typed = _from_json_sql("_text", ", ".join(f"{_q(f.wire_name)} variant" for f in fields))
     quoted = _from_json_sql(f"regexp_replace(_text, {_lit(_NEXT_NUMBER)}, '$1\"$2\"')",
                             ", ".join(f"{_q(f.wire_name)} string" for f in fields if f.is_string) or "_ string")
-    return (f"concat_ws('\n', {texts}) RLIKE {_lit(_UNCLEAR)}", f"CASE WHEN _unclear THEN {typed} END",
-            f"CASE WHEN _unclear THEN {quoted} END")
+    return _unclear_sql(fields), f"CASE WHEN _unclear THEN {typed} END", f"CASE WHEN _unclear THEN {quoted} END"
+
+
+def _unclear_sql(fields: list[Field]) -> str:
+    return f"concat_ws('\n', {', '.join(f'_r.{_q(f.wire_name)}' for f in fields)}) RLIKE {_lit(_UNCLEAR)}" if fields else "false"
 
 
 def _q(name: str) -> str:
@@ -142,7 +156,7 @@ def _field_sql(f: Field) -> tuple[str, str, str | None]:
         there = f"({there} AND NOT is_variant_null({text}))"
         kind = f"schema_of_variant({text})"
         value = f"CASE WHEN {kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL|STRING)' THEN try_variant_get({text}, '$', '{WIDE_DECIMAL}') END"
-        wide = (f"{there} AND {_q(f.name)} IS NULL AND ({kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL)' OR ({kind} = 'STRING' "
+        wide = (f"{there} AND _v.{_q(f.name)} IS NULL AND ({kind} RLIKE '^(BIGINT|DOUBLE|DECIMAL)' OR ({kind} = 'STRING' "
                 f"AND try_variant_get({text}, '$', 'string') RLIKE {_lit(NUMBER_PATTERN)}))")
         return there, value, wide
     if f.is_timestamp:
@@ -163,43 +177,75 @@ def decode_records(envelope: DataFrame, contract: Contract, keep: list[str] | No
     if keep is None:
         keep = [c for c in ("topic", "partition", "offset", "timestamp", "key") if c in envelope.columns]
     kept = [_q(c) for c in keep]
-    text = F.col("value").cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _record_schema(contract), _JSON_READ_OPTIONS)
+    parsed = _from_json_sql(f"""concat('{{"{_ALL}":[', _text, ',{{"{_END}":true}}]}}')""", _plain_schema(contract))
     # Parsing inside a generator keeps a single parse even when later filters are pushed down.
-    staged = envelope.select(
-        *[F.col(c) for c in keep], text.alias("_text"), F.explode(F.array(parsed)).alias("_records"))
-    unclear, by_type, as_written = _staged_sql(contract)
+    staged = envelope.select(*[F.col(c) for c in keep], F.col("value").cast("string").alias("_text")).selectExpr(
+        *kept, "_text", f"explode(array({parsed})) AS _parsed")
+    checked = [f for f in contract.fields if f.is_decimal or f.is_timestamp]
     staged = staged.selectExpr(
-        *kept, "_text", "get(_records, 0) AS _r",
-        f"(_text IS NULL OR _text RLIKE {_lit(r'^\s*$')}) AS _empty",
-        f"(get(_records, 0) IS NULL OR size(_records) <> 2 OR get(_records, 1).{_END} IS NULL) AS _not_object")
-    staged = staged.selectExpr("*", f"{unclear} AS _unclear").selectExpr("*", f"{by_type} AS _typed", f"{as_written} AS _texts")
+        *kept, "_text", f"get(_parsed.{_ALL}, 0) AS _r",
+        # Without a closing bracket of its own the text cannot have ended the array it was put into.
+        f"(_parsed._corrupt_record IS NULL AND NOT contains(_text, ']') AND size(_parsed.{_ALL}) = 2 "
+        f"AND get(_parsed.{_ALL}, 1).{_END}) AS _whole")
+    staged = staged.selectExpr("*", *[f"{_field_sql(f)[1]} AS {_q('_' + f.name)}" for f in checked])
+    # A plain record stays the structure it was parsed into, and later steps only take out the fields they need.
+    plain = (f"struct(_r AS _fields, {''.join(f'{_q('_' + f.name)} AS {_q(f.name)}, ' for f in checked)}"
+             f"CAST(NULL AS string) AS reject_reason, CAST(NULL AS array<string>) AS reject_fields, CAST(array() AS array<string>) AS _too_wide)")
+    # The generator also keeps filters on decoded columns from being copied into the decoding (see fence).
+    rows = staged.selectExpr(
+        *kept, f"explode(array(CASE WHEN {_plain_sql(contract)} THEN {plain} ELSE {_checked_sql(contract)} END)) AS _decoded")
+    return rows.selectExpr(
+        *kept, *(["CAST(key AS string) AS key_text"] if "key" in keep else []),
+        *[f"_decoded.{_q(f.name) if f in checked else f'_fields.{_q(f.wire_name)}'} AS {_q(f.name)}" for f in contract.fields],
+        "_decoded.reject_reason", "_decoded.reject_fields", "_decoded._too_wide")
+
+
+def _plain_sql(contract: Contract) -> str:
+    """SQL telling that every field of the staged record ``_r`` was read as its column's type, so that nothing is left to check."""
+    tests = ["_whole", "_r IS NOT NULL"]
+    for f in contract.fields:
+        there = f"_r.{_q(f.wire_name)}"
+        if f.is_decimal:
+            tests.append(f"({there} IS NULL OR is_variant_null({there}) OR {_q('_' + f.name)} IS NOT NULL)")
+        elif f.is_timestamp:
+            tests.append(f"({there} IS NULL OR {_q('_' + f.name)} IS NOT NULL)")
+        elif f.is_string and f.exact_length:
+            tests.append(f"coalesce(char_length({there}) = 1, true)")
+    return f"coalesce({' AND '.join(tests)} AND NOT {_unclear_sql([f for f in contract.fields if f.is_string])}, false)"
+
+
+def _checked_sql(contract: Contract) -> str:
+    """SQL of the decoded columns of the record ``_text``, whatever it holds, with each field checked by itself."""
     values, faults, wides = [], [], []
     for f in contract.fields:
         there, value, wide = _field_sql(f)
         values.append(f"{value} AS {_q(f.name)}")
-        fault = f"{there} AND {_q(f.name)} IS NULL"
+        fault = f"{there} AND _v.{_q(f.name)} IS NULL"
         if wide:
             fault += f" AND NOT ({wide})"
             wides.append(f"CASE WHEN {wide} THEN '{f.name}' END")
         faults.append(f"CASE WHEN {fault} THEN '{f.name}' END")
-    valued = staged.selectExpr(*kept, "_r", "_empty", "_not_object", *values)
-    typed = valued.selectExpr(
-        *kept, *[_q(f.name) for f in contract.fields], "_empty", "_not_object",
-        f"array_compact(array({', '.join(faults)})) AS _bad",
-        f"array_compact(array({', '.join(wides) or 'CAST(NULL AS string)'})) AS _wide")
-    judged = typed.selectExpr(
-        "*",
-        f"CASE WHEN _empty THEN '{NO_VALUE}' WHEN _not_object THEN '{NOT_AN_OBJECT}' "
-        f"WHEN size(_bad) > 0 THEN '{BAD_FIELD}' END AS reject_reason")
-    out = list(kept)
-    if "key" in keep:
-        out.append("CAST(key AS string) AS key_text")
-    out += [f"CASE WHEN reject_reason IS NULL THEN {_q(f.name)} END AS {_q(f.name)}" for f in contract.fields]
-    out += ["reject_reason",
-            f"CASE WHEN reject_reason = '{BAD_FIELD}' THEN _bad END AS reject_fields",
-            "CASE WHEN reject_reason IS NULL THEN _wide END AS _too_wide"]
-    return fence(judged.selectExpr(*out))
+    fields, checked = [], []
+    for f in contract.fields:
+        accepted = f"CASE WHEN _reason IS NULL THEN _v.{_q(f.name)} END"
+        if f.is_decimal or f.is_timestamp:
+            fields.append(f"CAST(NULL AS {'variant' if f.is_decimal else 'string'}) AS {_q(f.wire_name)}")
+            checked.append(f"{accepted} AS {_q(f.name)}, ")
+        else:
+            fields.append(f"{accepted} AS {_q(f.wire_name)}")
+    row = (f"struct(struct({', '.join(fields)}, CAST(NULL AS boolean) AS {_END}) AS _fields, {''.join(checked)}"
+           f"_reason AS reject_reason, CASE WHEN _reason = '{BAD_FIELD}' THEN _bad END AS reject_fields, "
+           f"CASE WHEN _reason IS NULL THEN array_compact(array({', '.join(wides) or 'CAST(NULL AS string)'})) END AS _too_wide)")
+    reason = (f"CASE WHEN _text IS NULL OR _text RLIKE {_lit(r'^\s*$')} THEN '{NO_VALUE}' "
+              f"WHEN _r IS NULL OR size(_records) <> 2 OR get(_records, 1).{_END} IS NULL THEN '{NOT_AN_OBJECT}' "
+              f"WHEN size(_bad) > 0 THEN '{BAD_FIELD}' END")
+    unclear, by_type, as_written = _staged_sql(contract)
+    parsed = _from_json_sql(f"""concat('[', _text, ',{{"{_END}":true}}]')""", _record_schema(contract))
+    sql = row
+    for name, value in (("_reason", reason), ("_bad", f"array_compact(array({', '.join(faults)}))"), ("_v", f"struct({', '.join(values)})"),
+                        ("_texts", as_written), ("_typed", by_type), ("_unclear", unclear), ("_r", "get(_records, 0)"), ("_records", parsed)):
+        sql = _let(name, value, sql)
+    return sql
 
 
 def object_fields(value: Column | str) -> Column:

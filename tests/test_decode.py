@@ -22,6 +22,7 @@ CASES = [
     ('{"itemId":"A1"}],[1}', "not_an_object"),
     ('{"itemId":"A1"},{}],[{}', "not_an_object"),
     ('{"itemId":"A1"},{"itemId":"A2"}', "not_an_object"),
+    ('{"itemId":"A1"}],"_all":[{"itemId":"A2"}', "not_an_object"),
     ("  \n", "no_value"),
     ('{"itemId":"A1","shortDsc":12.50,"vpnNo":1e3,"itemLongDesc":"a \\"7.0\\" b","packQty":2.50}', None),
     ("{itemId:'A 1.0',shortDsc:-0.10}", None),
@@ -121,3 +122,10 @@ def test_round_trip_compares_each_row_without_a_join(spark):
     assert sorted((r["item_id"], r["reject_reason"], r["differing"]) for r in found.collect()) == [
         ("flag", "bad_field", []), ("same", "bad_field", [])]
     assert "Join" not in found._jdf.queryExecution().toString()
+
+
+def test_plain_records_are_parsed_into_their_types(spark):
+    log = spark.createDataFrame([('{"itemId":"A1","itemLevel":7}',), ('{"itemId":"A2","itemLevel":"8"}',)], "value string")
+    levels = decode_records(log, ITEM_CONTRACT, keep=[]).select("item_id", "item_level")
+    assert sorted(map(tuple, levels.collect())) == [("A1", 7), ("A2", 8)]
+    assert "StructField(itemLevel,IntegerType,true)" in levels._jdf.queryExecution().optimizedPlan().toString()
